@@ -38,6 +38,8 @@ def title_lookup(datasets: dict[str, C.DatasetSpec] | None = None) -> Column:
     datasets = datasets or C.DATASETS
     pairs = [x for d in datasets.values() if d.title is not None
              for x in (F.lit(d.operation), F.lit(d.title))]
+    if not pairs:
+        return F.lit(None).cast("map<string,string>")
     return F.create_map(*pairs)
 
 

@@ -151,3 +151,9 @@ def current_reporting_period(spark: SparkSession, source_dir: str,
     return pages.select("page_id", default.alias("default_bas_ym"), "bas_ym") \
         .select("page_id", "default_bas_ym",
                 F.coalesce(F.col("bas_ym") == F.col("default_bas_ym"), F.lit(False)).alias("matches"))
+
+
+def plan_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source filter parameters of every landed (dataset, period), without the key."""
+    from boheom.sources.api import request_plan
+    return request_plan(read_pages(spark, source_dir))

@@ -38,6 +38,7 @@ MEASURES = (
     (CONTRACT, C.NONLIFE, "fact_nonlife_business", lambda: F.col("amount")),
 )
 _SECTOR_TAG = {C.LIFE: "life", C.NONLIFE: "nonlife"}
+MEASURE_TABLES = tuple(m[2] for m in MEASURES)
 
 
 def _slot(measure: str, sector: str) -> str:

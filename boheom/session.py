@@ -23,6 +23,7 @@ def local_session(app: str = "boheom", cores: int = 8, shuffle_partitions: int =
     """A local session for development and tests."""
     b = (SparkSession.builder.master(f"local[{cores}]").appName(app)
          .config("spark.ui.enabled", "false")
+         .config("spark.ui.showConsoleProgress", "false")
          .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
          .config("spark.driver.memory", "8g"))
     for k, v in RECOMMENDED_CONF.items():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,22 @@ RECOMMENDED_CONF = {
 }
 
 
+def package_root() -> str:
+    """Folder that holds the ``boheom`` package (for Python workers' import path)."""
+    return os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 def local_session(app: str = "boheom", cores: int = 8, shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None) -> SparkSession:
-    """A local session for development and tests."""
+    """A local session for development and tests.
+
+    Python workers import this package for pandas functions and stateful
+    stream operators, so its folder is put on their path. On a cluster, ship
+    the package with ``--py-files`` instead.
+    """
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if package_root() not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([package_root(), *paths])
     b = (SparkSession.builder.master(f"local[{cores}]").appName(app)
          .config("spark.ui.enabled", "false")
          .config("spark.ui.showConsoleProgress", "false")

@@ -179,3 +179,13 @@ def daily_run(spark: SparkSession, pages: DataFrame, wh: Warehouse, run_key: str
         refresh_mart(wh, run_ts)
         finish("mart")
     return wh.read("mart_monthly_summary")
+
+
+def create_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create a fresh warehouse in the shared folder, import the stored company
+    facts of ``source_dir`` and describe every declared table with its rows."""
+    from boheom.session import scratch_path
+    from boheom.sources.landed import read_facts
+    wh = create_warehouse(spark, scratch_path(spark, "warehouse"))
+    import_tables(wh, read_facts(spark, source_dir))
+    return describe_tables(wh)

@@ -169,8 +169,10 @@ def page_items(pages: DataFrame, datasets: dict[str, C.DatasetSpec] | None = Non
     no selected table or with unusable items give none.
     """
     p = parsed_pages(pages, datasets)
-    return p.select(*PAGE_COLUMNS, F.posexplode("item_arr").alias("item_pos", "item")) \
-        .withColumn("item_pos", F.col("item_pos").cast("int"))
+    # inline over a transformed array evaluates the item array once per page;
+    # posexplode over the same computed array re-derives it per element.
+    numbered = F.transform("item_arr", lambda x, i: F.struct(i.cast("int").alias("item_pos"), x.alias("item")))
+    return p.select(*PAGE_COLUMNS, F.inline(numbered))
 
 
 def request_pages(facts: DataFrame) -> DataFrame:

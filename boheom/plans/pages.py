@@ -11,11 +11,18 @@ from boheom.functions import json as J
 from boheom.functions import numbers as N
 from boheom.functions import text as X
 from boheom.operators import pages as P
+from boheom.session import cut_lineage
 from boheom.sources.landed import read_pages
 
 
 def _walk(pages: DataFrame) -> DataFrame:
-    return P.request_pages(P.page_facts(pages))
+    """The paging walk, materialised once in the shared checkpoint folder.
+
+    Several branches of a job read it; cutting its lineage keeps the
+    payloads from being parsed again for each branch. It holds one small
+    row per page.
+    """
+    return cut_lineage(P.request_pages(P.page_facts(pages)))
 
 
 def parse_page_envelopes(spark: SparkSession, source_dir: str) -> DataFrame:

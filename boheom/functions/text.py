@@ -21,25 +21,35 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _digits(text: Column) -> Column:
+    """struct<D, point> of an unsigned decimal text (plain or with an exponent):
+    the significant digits D and the position of the decimal point, value = 0.D x 10^point."""
+    mant = F.regexp_extract(text, r"^([0-9.]+)", 1)
+    exp = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    int_part = F.split(mant, r"\.").getItem(0)
+    digits = F.concat(int_part, F.coalesce(F.split(mant, r"\.").getItem(1), F.lit("")))
+    no_lead = F.regexp_replace(digits, "^0+", "")
+    return F.struct(F.regexp_replace(no_lead, "0+$", "").alias("D"),
+                    (F.length(int_part) + exp - (F.length(digits) - F.length(no_lead))).alias("point"))
+
+
 def python_float_text(d: Column) -> Column:
     """Shortest round-trip text of a double in the notation Python prints.
 
     Positional with at least one fraction digit for decimal exponents -4..15
     ('215.3', '2000.0', '0.0001'), scientific otherwise ('1e+16', '1.5e-05').
-    Built from the JVM's shortest digits, re-laid out with string functions.
+    The JVM's digits can be one or two longer than the shortest on Java
+    versions before 19, so the correctly rounded 15- and 16-digit forms are
+    tried first and kept when they read back as the same double.
     """
-    s = d.cast("string")
-    body = F.regexp_replace(s, "^-", "")
-    mant = F.regexp_extract(body, r"^([0-9.]+)", 1)
-    exp = F.coalesce(F.regexp_extract(body, r"E(-?[0-9]+)$", 1).try_cast("int"), F.lit(0))
-    int_part = F.split(mant, r"\.").getItem(0)
-    digits = F.concat(int_part, F.coalesce(F.split(mant, r"\.").getItem(1), F.lit("")))
-    no_lead = F.regexp_replace(digits, "^0+", "")
-    parts = F.struct(
-        s.startswith("-").alias("neg"),
-        F.regexp_replace(no_lead, "0+$", "").alias("D"),
-        (F.length(int_part) + exp - (F.length(digits) - F.length(no_lead))).alias("point"),
-    )
+    a = F.abs(d)
+    java = _digits(a.cast("string"))
+    c15, c16 = F.format_string("%.14e", a), F.format_string("%.15e", a)
+    n = F.length(java["D"])
+    chosen = (F.when((n > 15) & (c15.cast("double") == a), _digits(c15))
+              .when((n > 16) & (c16.cast("double") == a), _digits(c16))
+              .otherwise(java))
+    parts = F.struct((d < 0).alias("neg"), chosen["D"].alias("D"), chosen["point"].alias("point"))
 
     def layout(p: Column) -> Column:
         D, point = p["D"], p["point"]  # value = 0.D x 10^point
@@ -55,7 +65,8 @@ def python_float_text(d: Column) -> Column:
             F.when(n > 1, F.concat(F.lit("."), F.substr(D, F.lit(2)))).otherwise(F.lit("")),
             F.lit("e"),
             F.when(sci_exp < 0, F.lit("-")).otherwise(F.lit("+")),
-            F.lpad(F.abs(sci_exp).cast("string"), 2, "0"),
+            F.when(F.abs(sci_exp) < 10, F.lit("0")).otherwise(F.lit("")),
+            F.abs(sci_exp).cast("string"),
         )
         text = F.when((sci_exp >= -4) & (sci_exp < 16), positional).otherwise(scientific)
         return F.when(D == "", F.lit("0.0")).otherwise(
@@ -78,7 +89,7 @@ def kpi_text(v: Column) -> Column:
         J.get(v, "$", "double").alias("d"),
         (schema.startswith("DECIMAL(") & schema.endswith(",0)")
          & (F.regexp_extract(schema, r"DECIMAL\((\d+),", 1).try_cast("int") >= 19)).alias("big_int"),
-        F.coalesce(J.get(v, "$", "decimal(38,18)") == 0, J.get(v, "$", "double") == 0).alias("zero"),
+        (J.get(v, "$", "double") == 0).alias("zero"),
         J.get(v, "$", "boolean").alias("b"),
         F.to_json(v).alias("json"),
     )

@@ -31,10 +31,18 @@ def stacked(facts: dict[str, DataFrame], columns: dict[str, "Column | str | None
     parts = []
     for name, df in facts.items():
         rule = C.QUALITY_RULES[name]
-        code = C.CODE_COLUMN.get(name, rule.business_key[-1])
-        title = F.col("title") if "title" in df.columns else F.lit(None).cast("string")
+        if name in C.CODE_COLUMN:
+            title = F.col("title") if "title" in df.columns else F.lit(None).cast("string")
+            company, code = F.col("company_name"), F.col(C.CODE_COLUMN[name]).cast("string")
+        else:
+            # Tables keyed by something other than a company: the rest of the
+            # key travels as JSON text (a NULL field is left out, so NULLs
+            # still group together).
+            rest = [c for c in rule.business_key if c != "date_key"]
+            title = company = F.lit(None).cast("string")
+            code = F.to_json(F.struct(*[F.col(c) for c in rest]))
         cols = [F.lit(name).alias("table_name"), F.col("date_key").cast("string").alias("date_key"),
-                F.col("company_name"), title.alias("title"), F.col(code).cast("string").alias("code")]
+                company.alias("company_name"), title.alias("title"), code.alias("code")]
         cols += [F.col(c) for c in keep]
         parts.append(df.select(*cols))
     return union_all(parts)

@@ -149,3 +149,61 @@ def length_violations(facts: dict[str, DataFrame],
                      .where(F.col("length") > F.col("limit"))
                      .select("table_name", "id", "column_name", F.col("length").cast("int")))
     return union_all(parts)
+
+
+def enforce_gate(facts: dict[str, DataFrame]) -> None:
+    """Raise the null check's message if it fails, else the duplicate check's.
+
+    The duplicate check runs only once the null check has passed; each check
+    raises once with all of its failures in rule order.
+    """
+    enforce_nulls(null_counts(facts))
+    enforce_duplicates(duplicate_counts(facts))
+
+
+def unique_violations(df: DataFrame, columns: tuple[str, ...], table: str) -> DataFrame:
+    """(table_name, key, rows) for values of a UNIQUE or PRIMARY KEY set on two or more rows.
+
+    As in SQL, rows with a NULL in the key never collide.
+    """
+    keyed = df.dropna(subset=list(columns))
+    key = F.to_json(F.struct(*[F.col(c) for c in columns]))
+    return keyed.groupBy(*columns).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1) \
+        .select(F.lit(table).alias("table_name"), key.alias("key"), "rows")
+
+
+def not_null_violations(df: DataFrame, spec: C.TableSpec) -> DataFrame:
+    """(table_name, column_name, null_count) for NOT NULL columns holding NULLs."""
+    required = [c.name for c in spec.columns if not c.nullable]
+    if not required:
+        return df.sparkSession.createDataFrame([], "table_name string, column_name string, null_count bigint")
+    agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required])
+    pairs = ", ".join(f"'{c}', `{c}`" for c in required)
+    return agg.selectExpr(f"stack({len(required)}, {pairs}) as (column_name, null_count)") \
+        .where(F.col("null_count") > 0) \
+        .select(F.lit(spec.name).alias("table_name"), "column_name", F.col("null_count").cast("bigint"))
+
+
+def constraint_violations(df: DataFrame, spec: C.TableSpec) -> DataFrame:
+    """Every declared-constraint violation of one table as (table_name, rule, detail, rows).
+
+    Rules: 'not_null', 'primary_key', 'unique' and 'length' (text over its
+    character limit after trailing spaces).
+    """
+    parts = [not_null_violations(df, spec).select(
+        "table_name", F.lit("not_null").alias("rule"), F.col("column_name").alias("detail"),
+        F.col("null_count").alias("rows"))]
+    keys = [("primary_key", spec.primary_key)] if spec.primary_key else []
+    keys += [("unique", u) for u in spec.unique]
+    for rule, cols in keys:
+        parts.append(unique_violations(df, cols, spec.name).select(
+            "table_name", F.lit(rule).alias("rule"), F.col("key").alias("detail"), "rows"))
+    limited = [c for c in spec.columns if c.limit is not None]
+    if limited:
+        over = [F.count_if(F.char_length(F.rtrim(F.col(c.name))) > c.limit).alias(c.name) for c in limited]
+        pairs = ", ".join(f"'{c.name}', `{c.name}`" for c in limited)
+        parts.append(df.agg(*over).selectExpr(f"stack({len(limited)}, {pairs}) as (detail, rows)")
+                     .where(F.col("rows") > 0)
+                     .select(F.lit(spec.name).alias("table_name"), F.lit("length").alias("rule"),
+                             "detail", F.col("rows").cast("bigint")))
+    return union_all(parts)

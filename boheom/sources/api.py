@@ -88,14 +88,19 @@ class StatisticsApiReader(DataSourceReader):
 
     def read(self, partition: RequestPartition):
         base = self.options["endpoint"].rstrip("/")
-        key = self.options.get("service_key", "")
+        key = self.options.get("api_secret", "")
         timeout = float(self.options.get("timeout", "30"))
         first_id = int(self.options.get("first_request_id", "1"))
         spec = C.DATASETS[partition.dataset]
         page, seen = 1, 0
         while True:
-            query = urllib.parse.urlencode({"serviceKey": key, "pageNo": page, **partition.params})
-            payload = http_get(f"{base}/{partition.dataset}?{query}", timeout)
+            if base.startswith("file:"):
+                # Recorded responses laid out as <endpoint>/<dataset>/<period>/<page>.json
+                url = f"{base}/{partition.dataset}/{partition.bas_ym}/{page}.json"
+            else:
+                query = urllib.parse.urlencode({"serviceKey": key, "pageNo": page, **partition.params})
+                url = f"{base}/{partition.dataset}?{query}"
+            payload = http_get(url, timeout)
             fetched = dt.datetime.now()
             yield (first_id + partition.request_id, partition.dataset, partition.bas_ym, page,
                    int(partition.params.get("numOfRows", C.PAGE_SIZE)), fetched, payload)
@@ -110,8 +115,9 @@ class StatisticsApiReader(DataSourceReader):
 class StatisticsApiSource(DataSource):
     """``spark.read.format("statistics_api")``: raw pages of planned requests.
 
-    Options: ``endpoint`` (base URL; the dataset name is appended),
-    ``service_key``, ``plan`` (JSON list of {dataset, bas_ym, params}),
+    Options: ``endpoint`` (base URL; the dataset name is appended; a
+    ``file:`` URL reads recorded responses from ``<dataset>/<period>/<page>.json``),
+    ``api_secret`` (the access key; Spark redacts options named like secrets in plans), ``plan`` (JSON list of {dataset, bas_ym, params}),
     ``timeout`` seconds, ``pause`` between pages, ``first_request_id``.
     """
 
@@ -142,7 +148,7 @@ def fetch_pages(spark, plan: DataFrame, endpoint: str, service_key: str, **optio
     """Fetch every page of every planned request in parallel (one task per request)."""
     spark.dataSource.register(StatisticsApiSource)
     reader = spark.read.format("statistics_api").option("endpoint", endpoint) \
-        .option("service_key", service_key).option("plan", plan_as_json(plan))
+        .option("api_secret", service_key).option("plan", plan_as_json(plan))
     for k, v in options.items():
         reader = reader.option(k, str(v))
     return reader.load()

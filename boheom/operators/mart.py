@@ -18,7 +18,7 @@ sector instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boheom import catalog as C
@@ -129,3 +129,27 @@ def monthly_summary(facts: dict[str, DataFrame], by_sector: bool = False) -> Dat
     return rows.select("date_key", "company_name", "company_type", "total_employee_cnt",
                        F.coalesce("asset", F.lit(0)).cast("bigint").alias("total_asset"),
                        F.coalesce("contract", F.lit(0)).cast("bigint").alias("new_contract_cnt"))
+
+
+def asset_changes(facts: dict[str, DataFrame]) -> DataFrame:
+    """Month-over-month change of each company's total assets, per sector.
+
+    Rows: every (date_key, company_name, company_type) group of the finance
+    facts with a non-null date key and name. previous_date_key and
+    previous_total_asset come from the same company and sector's latest
+    earlier date key (text order); change is the difference when both
+    amounts exist, change_ratio the change over a non-zero previous amount.
+    The window partitions the already aggregated rows (one per company and
+    month), so a very large company adds only its months to a partition.
+    """
+    assets = total_assets(facts).where(F.col("date_key").isNotNull() & F.col("company_name").isNotNull())
+    w = Window.partitionBy("company_name", "company_type").orderBy("date_key")
+    prev_key = F.lag("date_key").over(w)
+    prev = F.lag("total_asset").over(w)
+    out = assets.select("date_key", "company_name", "company_type", "total_asset",
+                        prev_key.alias("previous_date_key"), prev.alias("previous_total_asset"))
+    change = F.col("total_asset") - F.col("previous_total_asset")
+    return out.select("*", change.alias("change"),
+                      F.when(F.col("previous_total_asset") != 0,
+                             change.cast("double") / F.col("previous_total_asset").cast("double"))
+                      .alias("change_ratio"))

@@ -128,3 +128,8 @@ def build_company_dimension(spark: SparkSession, source_dir: str,
 def build_insurance_type_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """The insurance-type dimension from the business facts' type names."""
     return DIM.insurance_type_dimension(read_facts(spark, source_dir))
+
+
+def company_asset_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-over-month change of each company's total assets, to spot jumps and restatements."""
+    return M.asset_changes(read_facts(spark, source_dir, ("fact_life_finance", "fact_nonlife_finance")))

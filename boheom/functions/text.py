@@ -110,11 +110,19 @@ def kpi_text(v: Column) -> Column:
     return F.coalesce(let(facts, rule), F.lit(""))
 
 
-@F.pandas_udf(T.StringType())
-def canonical_name(names: pd.Series) -> pd.Series:
+def _canonical_name_udf():
+    """Build the normaliser as a closure so workers receive it by value (no package import)."""
+
+    def canonical(names: pd.Series) -> pd.Series:
+        return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip())
+
+    return F.pandas_udf(canonical, T.StringType())
+
+
+def canonical_name(names: Column) -> Column:
     """Unicode NFC form with surrounding white space removed; case kept.
 
     Spark has no Unicode normaliser, so this runs as an Arrow-batched pandas
     UDF. Callers apply it to distinct names only, after aggregation.
     """
-    return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip())
+    return _canonical_name_udf()(names)

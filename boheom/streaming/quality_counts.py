@@ -13,8 +13,6 @@ in memory. The small per-batch deltas are summed per check in a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,24 +34,30 @@ def _required_in_key(table: str) -> list[tuple[str, str]]:
     return [(c, generic[c]) for c in C.QUALITY_RULES[table].required]
 
 
-def _track(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    table, date_key, company, _title, code = key
-    n = sum(len(c) for c in chunks)
-    before = state.get[0] if state.exists else 0
-    after = min(before + n, 2)
-    state.update((after,))
-    values = {"date_key": date_key, "company_name": company, "code": code}
-    out = [("null", table, col, n) for col, g in _required_in_key(table) if values[g] is None]
-    if before < 2 <= before + n:
-        out.append(("duplicate", table, None, 1))
-    if out:
-        yield pd.DataFrame(out, columns=["check", "table_name", "column_name", "delta"])
+def _tracker(tables=C.COMPANY_FACTS):
+    """The per-key state function, built as a closure over plain data so that
+    Python workers receive it by value."""
+    required = {t: _required_in_key(t) for t in tables}
+
+    def track(key, chunks, state):
+        table, date_key, company, _title, code = key
+        n = sum(len(c) for c in chunks)
+        before = state.get[0] if state.exists else 0
+        state.update((min(before + n, 2),))
+        values = {"date_key": date_key, "company_name": company, "code": code}
+        out = [("null", table, col, n) for col, g in required[table] if values[g] is None]
+        if before < 2 <= before + n:
+            out.append(("duplicate", table, None, 1))
+        if out:
+            yield pd.DataFrame(out, columns=["check", "table_name", "column_name", "delta"])
+
+    return track
 
 
 def deltas(stream: DataFrame) -> DataFrame:
     """Per-key changes of the counts for a stream of stacked fact rows."""
     return stream.groupBy(*KEY).applyInPandasWithState(
-        _track, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        _tracker(), DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 def start(spark: SparkSession, landing: dict[str, str], base: str, checkpoint: str,

@@ -50,6 +50,6 @@ def stream_quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     for t in C.COMPANY_FACTS:
         folder, glob = _table_stream_path(source_dir, t)
         streams[t] = spark.readStream.schema(C.TABLES[t].schema).option("pathGlobFilter", glob).parquet(folder)
-    q = quality_counts.start_streams(spark, streams, root, f"{root}/checkpoint")
-    q.awaitTermination()
+    for q in quality_counts.start_streams(spark, streams, root, f"{root}/checkpoint"):
+        q.awaitTermination()
     return quality_counts.counts(spark, root)

@@ -1,94 +1,100 @@
 """Keep null and duplicate-key counts current while fact rows are appended.
 
-The appended rows of all company fact tables are keyed by their business
-key. A stateful operator (``applyInPandasWithState``) keeps, per key, how
-many rows it has seen, capped at two, and emits only changes: a key that
-reaches two rows adds one duplicate group (once, however many copies
-follow), and rows whose key has a NULL required column add to that
-column's null count (the required columns are all part of the key). Rows of
-one key arrive in Arrow chunks, so a heavily repeated key never has to fit
-in memory. The small per-batch deltas are summed per check in a
-``foreachBatch`` sink and kept exactly once per batch.
+The appended rows of all company fact tables are stacked into one stream
+keyed by (table, business key), and two built-in streaming aggregations
+(state kept by Spark's state store, on the JVM) run over it:
+
+* per key, the number of rows seen (update mode). In each micro-batch the
+  keys whose count has reached two are anti-joined with the keys already
+  settled as duplicates and the new ones are appended to that set, so a key
+  counts once however many copies follow. The settled set grows with
+  duplicate keys only, never with all keys.
+* per table, the NULL counts of the required columns (all of which are part
+  of the key), kept as running totals.
+
+Each micro-batch writes its results exactly once (``write_batch_once``), so
+a restart from the checkpoint neither loses nor double-counts a row.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from boheom import catalog as C
 from boheom.operators.facts import stacked
-from boheom.streaming.common import read_batches, write_batch_once
+from boheom.streaming.common import committed_attempts, read_batches, write_batch_once
 
 KEY = ["table_name", "date_key", "company_name", "title", "code"]
-DELTA_SCHEMA = "check string, table_name string, column_name string, delta bigint"
-STATE_SCHEMA = "rows long"
+SETTLED_SCHEMA = "table_name string, date_key string, company_name string, title string, code string"
+NULLS_SCHEMA = "table_name string, date_key bigint, company_name bigint, code bigint, batch long"
 
 
-def _required_in_key(table: str) -> list[tuple[str, str]]:
-    """(column, generic key column) of each required column of ``table``."""
-    code = C.CODE_COLUMN[table]
-    generic = {"date_key": "date_key", "company_name": "company_name", code: "code"}
-    return [(c, generic[c]) for c in C.QUALITY_RULES[table].required]
+def _settle(base: str):
+    def sink(updated: DataFrame, batch_id: int) -> None:
+        spark = updated.sparkSession
+        settled = f"{base}/settled"
+        if batch_id in committed_attempts(spark, settled):
+            return
+        known = read_batches(spark, settled, SETTLED_SCHEMA)
+        fresh = updated.where(F.col("rows") >= 2).select(*KEY) \
+            .join(known, [updated[c].eqNullSafe(known[c]) for c in KEY], "left_anti")
+        write_batch_once(fresh, settled, batch_id)
+    return sink
 
 
-def _tracker(tables=C.COMPANY_FACTS):
-    """The per-key state function, built as a closure over plain data so that
-    Python workers receive it by value."""
-    required = {t: _required_in_key(t) for t in tables}
+def _totals(base: str):
+    def sink(updated: DataFrame, batch_id: int) -> None:
+        write_batch_once(updated.withColumn("batch", F.lit(batch_id).cast("long")), f"{base}/nulls", batch_id)
+    return sink
 
-    def track(key, chunks, state):
-        table, date_key, company, _title, code = key
-        n = sum(len(c) for c in chunks)
-        before = state.get[0] if state.exists else 0
-        state.update((min(before + n, 2),))
-        values = {"date_key": date_key, "company_name": company, "code": code}
-        out = [("null", table, col, n) for col, g in required[table] if values[g] is None]
-        if before < 2 <= before + n:
-            out.append(("duplicate", table, None, 1))
-        if out:
-            yield pd.DataFrame(out, columns=["check", "table_name", "column_name", "delta"])
 
-    return track
-
-
-def deltas(stream: DataFrame) -> DataFrame:
-    """Per-key changes of the counts for a stream of stacked fact rows."""
-    return stream.groupBy(*KEY).applyInPandasWithState(
-        _tracker(), DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def start_streams(spark: SparkSession, streams: dict[str, DataFrame], base: str, checkpoint: str,
+                  available_now: bool = True) -> list:
+    """Start both counting queries over streaming fact rows ({table: stream})."""
+    rows = stacked(streams)
+    per_key = rows.groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows"))
+    nulls = rows.groupBy("table_name").agg(
+        F.count_if(F.col("date_key").isNull()).alias("date_key"),
+        F.count_if(F.col("company_name").isNull()).alias("company_name"),
+        F.count_if(F.col("code").isNull()).alias("code"))
+    queries = []
+    for name, df, sink in (("keys", per_key, _settle(base)), ("nulls", nulls, _totals(base))):
+        w = df.writeStream.outputMode("update").foreachBatch(sink) \
+            .option("checkpointLocation", f"{checkpoint}/{name}")
+        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+        queries.append(w.start())
+    return queries
 
 
 def start(spark: SparkSession, landing: dict[str, str], base: str, checkpoint: str,
-          available_now: bool = True):
-    """Stream the fact folders in ``landing`` ({table: folder}); returns the StreamingQuery."""
-    streams = {t: spark.readStream.schema(C.TABLES[t].schema).parquet(p) for t, p in landing.items()}
+          available_now: bool = True, max_files_per_trigger: int | None = None) -> list:
+    """Stream the fact folders in ``landing`` ({table: folder}); returns the StreamingQueries."""
+    streams = {}
+    for t, p in landing.items():
+        reader = spark.readStream.schema(C.TABLES[t].schema)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        streams[t] = reader.parquet(p)
     return start_streams(spark, streams, base, checkpoint, available_now)
 
 
-def start_streams(spark: SparkSession, streams: dict[str, DataFrame], base: str, checkpoint: str,
-                  available_now: bool = True):
-    """Start counting over streaming DataFrames of fact rows ({table: stream})."""
-    changes = deltas(stacked(streams))
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        summed = df.groupBy("check", "table_name", "column_name").agg(F.sum("delta").alias("delta"))
-        write_batch_once(summed, f"{base}/deltas", batch_id)
-
-    writer = changes.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
 def counts(spark: SparkSession, base: str, tables=C.COMPANY_FACTS) -> DataFrame:
     """(check, table_name, column_name, count) over every row streamed so far."""
-    d = read_batches(spark, f"{base}/deltas", DELTA_SCHEMA)
-    totals = d.groupBy("check", "table_name", "column_name").agg(F.sum("delta").alias("count"))
-    rows = [("null", t, c) for t in tables for c in C.QUALITY_RULES[t].required]
-    rows += [("duplicate", t, None) for t in tables]
-    grid = spark.createDataFrame(rows, "check string, table_name string, column_name string")
-    return grid.join(totals, (grid["check"] == totals["check"]) & (grid["table_name"] == totals["table_name"])
-                  & grid["column_name"].eqNullSafe(totals["column_name"]), "left") \
-        .select(grid["check"], grid["table_name"], grid["column_name"],
-                F.coalesce(totals["count"], F.lit(0)).cast("bigint").alias("count"))
+    dups = read_batches(spark, f"{base}/settled", SETTLED_SCHEMA).groupBy("table_name") \
+        .agg(F.count(F.lit(1)).alias("n"))
+    latest = read_batches(spark, f"{base}/nulls", NULLS_SCHEMA)
+    last = latest.groupBy("table_name").agg(F.max("batch").alias("batch"))
+    latest = latest.join(last, ["table_name", "batch"])
+    generic = {"date_key": "date_key", "company_name": "company_name"}
+    rows = [("null", t, c, generic.get(c, "code")) for t in tables for c in C.QUALITY_RULES[t].required]
+    grid = spark.createDataFrame(rows, "check string, table_name string, column_name string, slot string")
+    value = (F.when(F.col("slot") == "date_key", F.col("date_key"))
+             .when(F.col("slot") == "company_name", F.col("company_name")).otherwise(F.col("code")))
+    null_rows = grid.join(latest, "table_name", "left").select(
+        "check", "table_name", "column_name", F.coalesce(value, F.lit(0)).cast("bigint").alias("count"))
+    dup_grid = spark.createDataFrame([("duplicate", t, None) for t in tables],
+                                     "check string, table_name string, column_name string")
+    dup_rows = dup_grid.join(dups, "table_name", "left").select(
+        "check", "table_name", "column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("count"))
+    return null_rows.unionByName(dup_rows)

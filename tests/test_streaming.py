@@ -66,7 +66,9 @@ def test_quality_count_stream_equals_batch_checks(spark, odd):
         landing[t] = os.path.join(work, "in", t)
         split_into_files(pq.read_table(os.path.join(odd, f"{t}.parquet")), landing[t], 3, seed=3)
     base = os.path.join(work, "out")
-    quality_counts.start(spark, landing, base, os.path.join(work, "ck")).awaitTermination()
+    for q in quality_counts.start(spark, landing, base, os.path.join(work, "ck"), max_files_per_trigger=1):
+        q.awaitTermination()
+    assert len(os.listdir(os.path.join(base, "nulls"))) > 1
     got = sorted_rows(quality_counts.counts(spark, base))
     nulls = [("null", r.table_name, r.column_name, r.null_count)
              for r in facts.check_required_columns(spark, odd).collect()]

@@ -52,13 +52,24 @@ def create_warehouse(spark: SparkSession, root: str, reset: bool = False,
     wh = Warehouse(spark, root)
     for name in C.TABLES:
         wh.create(name, reset=reset)
-    cal = DIM.calendar(spark, calendar_start, calendar_end, run_ts)
-    old = wh.read("dim_date")
-    new = cal.join(old.select("date_key"), "date_key", "left_anti")
-    wh.replace("dim_date", old.unionByName(new))
+    insert_if_absent(wh, "dim_date", DIM.calendar(spark, calendar_start, calendar_end, run_ts), ["date_key"])
     return wh
 
 
+def insert_if_absent(wh: Warehouse, table: str, rows: DataFrame, key: list[str]) -> int:
+    """Add the rows whose key is not stored yet; stored rows win, so a rerun changes nothing.
+
+    Returns the number of rows added. Nothing is written when all keys exist.
+    """
+    old = wh.read(table)
+    new = rows.dropDuplicates(key).join(old.select(*key), key, "left_anti")
+    new = cut_lineage(new)
+    added = new.count()
+    if added:
+        wh.replace(table, old.unionByName(new.select(*old.columns)))
+    return added
+
+
 def describe_tables(wh: Warehouse) -> DataFrame:
     """(table_name, column_name, data_type, char_limit, nullable, rows) of every declared table."""
     spark = wh.spark

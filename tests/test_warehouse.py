@@ -35,9 +35,13 @@ def test_create_fills_calendar_once(spark, root):
     wh = W.create_warehouse(spark, root, run_ts=RUN_TS)
     assert set(C.TABLES) == {t for t in C.TABLES if wh.exists(t)}
     assert wh.read("dim_date").count() == 4018
+    seq = wh.manifest("dim_date")["seq"]
     W.create_warehouse(spark, root, run_ts=RUN_TS)
     assert wh.read("dim_date").count() == 4018
+    assert wh.manifest("dim_date")["seq"] == seq
     assert wh.read("fact_life_general").count() == 0
+    wider = W.create_warehouse(spark, root, calendar_end=dt.date(2031, 1, 2), run_ts=RUN_TS)
+    assert wider.read("dim_date").count() == 4020
 
 
 def test_failed_replace_keeps_old_rows(spark, root):

@@ -62,5 +62,8 @@ def approx_companies(facts: dict[str, DataFrame], lg_k: int = 14) -> DataFrame:
     s = union_all([df.where(F.col("date_key").isNotNull())
                    .select(F.lit(name).alias("table_name"), F.col("date_key").cast("string").alias("date_key"),
                            "company_name") for name, df in facts.items()])
+    # The sketch skips empty strings, but '' is a stored name: a common prefix
+    # keeps names distinct and makes it countable.
+    name = F.concat(F.lit("#"), F.col("company_name"))
     return s.groupBy("table_name", "date_key").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("company_name", lg_k)).cast("double").alias("companies"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(name, lg_k)).cast("double").alias("companies"))

@@ -175,7 +175,10 @@ def page_items(pages: DataFrame, datasets: dict[str, C.DatasetSpec] | None = Non
     return p.select(*PAGE_COLUMNS, F.inline(numbered))
 
 
-def request_pages(facts: DataFrame) -> DataFrame:
+PAGE_BLOCK = 512  # page numbers per block of the walk's prefix sums
+
+
+def request_pages(facts: DataFrame, block: int = PAGE_BLOCK) -> DataFrame:
     """The paging walk: one row per (request, page number) with request outcome.
 
     A repeated page number keeps its earliest fetch (then smallest page_id).
@@ -185,51 +188,65 @@ def request_pages(facts: DataFrame) -> DataFrame:
     missing page number before the stop makes it 'incomplete'; otherwise it
     is 'complete'. A complete request whose kept items all convert is valid.
 
-    Every window is partitioned by request_id over page-level rows, so one
-    exchange of small rows serves the whole walk.
+    The walk is a blocked prefix sum, so even a request with a huge share of
+    all pages is spread over many tasks: pages are numbered and summed within
+    blocks of ``block`` page numbers, block offsets come from a window over
+    per-block totals, and every request outcome is one aggregate with a
+    map-side partial step. Only small page-level rows take part.
     """
     f = facts.where(F.col("page_no") >= 1)
-    w_req = Window.partitionBy("request_id")
-    w_dup = Window.partitionBy("request_id").orderBy("page_no", "fetched_at", "page_id")
-    f = f.select("*", F.lag("page_no").over(w_dup).alias("_prev_no"),
-                 F.min("fetched_at").over(w_req).alias("request_time"))
-    f = f.where(F.col("_prev_no").isNull() | (F.col("_prev_no") != F.col("page_no"))).drop("_prev_no")
-
-    w_run = Window.partitionBy("request_id").orderBy("page_no") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rest = [c for c in f.columns if c not in ("request_id", "page_no", "fetched_at", "page_id")]
+    first = F.min(F.struct("fetched_at", "page_id", *rest)).alias("p")
+    chosen = f.groupBy("request_id", "page_no").agg(first, F.min("fetched_at").alias("first_fetch")) \
+        .select("request_id", "page_no", "p.*", "first_fetch") \
+        .withColumn("block", F.floor((F.col("page_no") - 1) / block))
+
+    sizes = chosen.groupBy("request_id", "block").agg(F.count(F.lit(1)).alias("_pages"),
+                                                     F.sum("item_count").alias("_items"))
+    before = Window.partitionBy("request_id").orderBy("block") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("request_id", "block",
+                           F.coalesce(F.sum("_pages").over(before), F.lit(0)).alias("pages_before"),
+                           F.coalesce(F.sum("_items").over(before), F.lit(0)).alias("items_before"))
+    inside = Window.partitionBy("request_id", "block").orderBy("page_no")
+    running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pages = chosen.join(offsets, ["request_id", "block"]).select(
+        *[c for c in chosen.columns if c != "block"],
+        (F.col("pages_before") + F.row_number().over(inside)).alias("rn"),
+        (F.col("items_before") + F.sum("item_count").over(running)).alias("run_total"))
+
     bad = F.col("problem").isin(BAD_JSON, NO_BODY, NO_TITLE, BAD_ITEMS)
-    f = f.select("*",
-                 F.row_number().over(Window.partitionBy("request_id").orderBy("page_no")).alias("rn"),
-                 F.sum("item_count").over(w_run).alias("run_total"))
     contiguous = F.col("page_no") == F.col("rn")
     terminal = contiguous & (bad | (F.col("item_count") == 0) | (F.col("run_total") >= F.col("total_count")))
-    f = f.select("*",
-                 F.min(F.when(terminal, F.col("page_no"))).over(w_req).alias("stop_page_raw"),
-                 F.sum(F.when(contiguous, 1).otherwise(0)).over(w_req).alias("contiguous_pages"))
-    reached = contiguous & (F.col("stop_page_raw").isNull() | (F.col("page_no") <= F.col("stop_page_raw")))
-    f = f.select("*",
-                 reached.alias("reached"),
-                 F.max(F.when(reached & bad, True)).over(w_req).alias("_failed"),
-                 F.min(F.when(reached & F.col("problem").isNotNull(),
-                              F.struct("page_no", "problem"))).over(w_req).alias("_first_problem"),
-                 F.max(F.when(F.col("page_no") == F.col("stop_page_raw"), F.col("run_total")))
-                 .over(w_req).alias("_stop_total"))
-    status = (F.when(F.col("_failed"), F.lit(FAILED))
-              .when(F.col("stop_page_raw").isNull(), F.lit(INCOMPLETE))
-              .otherwise(F.lit(COMPLETE)))
-    f = f.withColumn("status", status)
-    complete = F.col("status") == COMPLETE
-    first_problem = F.col("_first_problem")
-    return f.select(
+    outcome = pages.groupBy("request_id").agg(
+        F.min("first_fetch").alias("request_time"),
+        F.min(F.when(terminal, F.struct("page_no", bad.alias("bad"), "run_total"))).alias("_stop"),
+        F.min(F.when(contiguous & F.col("problem").isNotNull(), F.struct("page_no", "problem")))
+        .alias("_problem"),
+        F.count(F.when(contiguous, 1)).alias("_contiguous"))
+    stop, prob = F.col("_stop"), F.col("_problem")
+    reached_problem = prob.isNotNull() & (stop.isNull() | (prob["page_no"] <= stop["page_no"]))
+    status = (F.when(stop["bad"], F.lit(FAILED))
+              .when(stop.isNull(), F.lit(INCOMPLETE)).otherwise(F.lit(COMPLETE)))
+    outcome = outcome.select(
+        "request_id", "request_time", status.alias("status"),
+        F.when(status == COMPLETE, stop["page_no"]).cast("int").alias("stop_page"),
+        F.when(status == COMPLETE, stop["run_total"]).cast("bigint").alias("kept_items"),
+        ((status == COMPLETE) & ~reached_problem).alias("valid"),
+        F.when(reached_problem, prob["problem"]).otherwise(F.lit(INCOMPLETE)).alias("reason"),
+        F.when(reached_problem, prob["page_no"]).otherwise(F.col("_contiguous") + 1).cast("int")
+        .alias("reason_page"),
+        stop["page_no"].alias("_stop_raw"))
+    # One outcome row per request joins its pages; a request with a huge
+    # share of pages is a skewed key that AQE's skew-join handling splits.
+    walk = pages.join(outcome, "request_id")
+    reached = (F.col("page_no") == F.col("rn")) & (
+        F.col("_stop_raw").isNull() | (F.col("page_no") <= F.col("_stop_raw")))
+    return walk.select(
         *PAGE_COLUMNS, "problem", "total_count", "item_count", "bad_value", "rn", "run_total",
         (F.col("run_total") - F.col("item_count")).alias("page_offset"),
-        "reached", "request_time", "status",
-        F.when(complete, F.col("stop_page_raw")).cast("int").alias("stop_page"),
-        F.when(complete, F.col("_stop_total")).cast("bigint").alias("kept_items"),
-        (complete & first_problem.isNull()).alias("valid"),
-        F.coalesce(first_problem["problem"], F.lit(INCOMPLETE)).alias("reason"),
-        F.coalesce(first_problem["page_no"], F.col("contiguous_pages") + 1).cast("int").alias("reason_page"),
-    )
+        reached.alias("reached"), "request_time", "status", "stop_page", "kept_items", "valid",
+        "reason", "reason_page")
 
 
 def requests(walk: DataFrame) -> DataFrame:

@@ -115,3 +115,16 @@ def test_latest_valid_request_is_effective(spark):
     rows = [(1, 10, 1, 0, good), (2, 11, 1, 60, good), (3, 12, 1, 120, "{broken")]
     eff = P.effective_requests(P.requests(P.request_pages(P.page_facts(landed(spark, rows))))).first()
     assert (eff.effective_request_id, eff.requests, eff.valid_requests) == (11, 3, 2)
+
+
+@pytest.mark.parametrize("block", [1, 2, 3])
+def test_walk_does_not_depend_on_block_size(spark, data_root, block):
+    import os
+    pages = spark.read.parquet(os.path.join(data_root, "odd", "api_pages.parquet"))
+    facts = P.page_facts(pages).cache()
+    cols = ["page_id", "request_id", "rn", "run_total", "page_offset", "reached", "status", "stop_page",
+            "kept_items", "valid", "reason", "reason_page"]
+    small = sorted(tuple(r) for r in P.request_pages(facts, block).select(*cols).collect())
+    default = sorted(tuple(r) for r in P.request_pages(facts).select(*cols).collect())
+    facts.unpersist()
+    assert small == default

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from boheom import catalog as C
 from boheom.functions import json as J
 from boheom.functions import numbers as N
+from boheom.session import cut_lineage
 
 PAGE_COLUMNS = ["page_id", "request_id", "dataset", "bas_ym", "page_no", "fetched_at"]
 
@@ -90,7 +91,8 @@ def parsed_pages(pages: DataFrame, datasets: dict[str, C.DatasetSpec] | None = N
     wanted = title_lookup(datasets)[F.col("dataset")]
     titles = F.transform("tables", lambda t: F.coalesce(J.get(t, "$.title", "string"), F.lit("")))
     df = df.select(
-        *[c for c in df.columns if c not in ("body",)],
+        *[c for c in df.columns if c not in ("body", "doc")],
+        F.col("doc").isNotNull().alias("doc_ok"),
         F.when(F.col("ok"), F.coalesce(F.size("tables"), F.lit(0))).alias("table_count"),
         F.when(F.col("ok"), F.coalesce(F.array_join(titles, ", "), F.lit(""))).alias("available_titles"),
         F.when(~F.col("ok") | F.col("tables").isNull(), F.lit(None))
@@ -147,18 +149,20 @@ def page_facts(pages: DataFrame, datasets: dict[str, C.DatasetSpec] | None = Non
     when any item of the selected table has a field that does not convert.
     """
     datasets = datasets or C.DATASETS
-    p = parsed_pages(pages, datasets)
-
-    bad_value = _bad_value_any(datasets)
-    problem = (F.when(F.col("doc").isNull(), F.lit(BAD_JSON))
+    # The item check is computed once into its own column: Spark does not
+    # merge repeated lambda expressions, and ``problem`` reads it again.
+    p = parsed_pages(pages, datasets).withColumn("bad_value", _bad_value_any(datasets))
+    p = p.select(*PAGE_COLUMNS, "doc_ok", "ok", "result_code", "table_count", "table_index",
+                 "available_titles", "total_count", "items_state", F.size("item_arr").alias("item_count"),
+                 "bad_value")
+    problem = (F.when(~F.col("doc_ok"), F.lit(BAD_JSON))
                .when(~F.col("ok"), F.lit(NO_BODY))
                .when(F.col("table_index").isNull(), F.lit(NO_TITLE))
                .when(F.col("items_state") == "bad", F.lit(BAD_ITEMS))
-               .when(bad_value, F.lit(BAD_VALUE)))
+               .when(F.col("bad_value"), F.lit(BAD_VALUE)))
     return p.select(
         *PAGE_COLUMNS, "ok", "result_code", "table_count", "table_index", "available_titles",
-        "total_count", "items_state", F.size("item_arr").alias("item_count"),
-        bad_value.alias("bad_value"), problem.alias("problem"),
+        "total_count", "items_state", "item_count", "bad_value", problem.alias("problem"),
     )
 
 
@@ -194,12 +198,16 @@ def request_pages(facts: DataFrame, block: int = PAGE_BLOCK) -> DataFrame:
     per-block totals, and every request outcome is one aggregate with a
     map-side partial step. Only small page-level rows take part.
     """
-    f = facts.where(F.col("page_no") >= 1)
-    rest = [c for c in f.columns if c not in ("request_id", "page_no", "fetched_at", "page_id")]
-    first = F.min(F.struct("fetched_at", "page_id", *rest)).alias("p")
-    chosen = f.groupBy("request_id", "page_no").agg(first, F.min("fetched_at").alias("first_fetch")) \
-        .select("request_id", "page_no", "p.*", "first_fetch") \
+    f = facts.where(F.col("page_no") >= 1) \
         .withColumn("block", F.floor((F.col("page_no") - 1) / block))
+    # One exchange of page-level rows by (request, block) serves the page
+    # dedup, the block sizes, the join with block offsets and the in-block
+    # window; a huge request still spreads over its blocks.
+    f = f.repartition("request_id", "block")
+    rest = [c for c in f.columns if c not in ("request_id", "block", "page_no", "fetched_at", "page_id")]
+    first = F.min(F.struct("fetched_at", "page_id", *rest)).alias("p")
+    chosen = f.groupBy("request_id", "block", "page_no").agg(first, F.min("fetched_at").alias("first_fetch")) \
+        .select("request_id", "block", "page_no", "p.*", "first_fetch")
 
     sizes = chosen.groupBy("request_id", "block").agg(F.count(F.lit(1)).alias("_pages"),
                                                      F.sum("item_count").alias("_items"))
@@ -249,6 +257,17 @@ def request_pages(facts: DataFrame, block: int = PAGE_BLOCK) -> DataFrame:
         "reason", "reason_page")
 
 
+def materialized_walk(pages: DataFrame, datasets: dict[str, C.DatasetSpec] | None = None) -> DataFrame:
+    """The paging walk, cut from its lineage in the shared checkpoint folder.
+
+    The page facts are materialised first (every payload is parsed exactly
+    once), then the walk over those small rows; jobs that read the walk in
+    several branches then re-parse nothing. Both hold one small row per page.
+    """
+    facts = cut_lineage(page_facts(pages, datasets))
+    return cut_lineage(request_pages(facts))
+
+
 def requests(walk: DataFrame) -> DataFrame:
     """One row per request with its outcome (from ``request_pages``)."""
     return walk.where(F.col("rn") == 1).select(

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from boheom import catalog as C
 from boheom.operators import loading as L
 from boheom.operators import pages as P
-from boheom.session import cut_lineage
 from boheom.sources.landed import read_pages, read_table
 
 LOADED, KEPT_OLD = "loaded", "kept_old"
@@ -48,8 +47,7 @@ def _rows(spark: SparkSession, source_dir: str, operation: str,
           run_ts: dt.datetime | None = None) -> DataFrame:
     pages = read_pages(spark, source_dir)
     spec = C.DATASETS[operation]
-    walk = cut_lineage(P.request_pages(P.page_facts(pages.where(F.col("dataset") == operation),
-                                                    {operation: spec})))
+    walk = P.materialized_walk(pages.where(F.col("dataset") == operation), {operation: spec})
     starts = L.id_starts(spark, {spec.table: read_table(spark, source_dir, spec.table)}
                          if spec.table in C.COMPANY_FACTS else {})
     rows = L.fact_rows(pages, spec, walk, starts, run_ts)
@@ -115,7 +113,7 @@ def _report(spark: SparkSession, source_dir: str, datasets=None) -> DataFrame:
     pages = read_pages(spark, source_dir)
     if datasets is not None:
         pages = pages.where(F.col("dataset").isin(list(datasets)))
-    return load_report(cut_lineage(P.request_pages(P.page_facts(pages))), datasets)
+    return load_report(P.materialized_walk(pages), datasets)
 
 
 def load_all_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -140,7 +138,7 @@ def load_nonlife_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def assign_surrogate_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """New row ids for every item to be loaded, continuing each table's sequence."""
-    walk = cut_lineage(P.request_pages(P.page_facts(read_pages(spark, source_dir))))
+    walk = P.materialized_walk(read_pages(spark, source_dir))
     starts = L.id_starts(spark, stored_company_facts(spark, source_dir))
     return L.surrogate_ids(read_pages(spark, source_dir), walk, starts)
 
@@ -156,7 +154,7 @@ def reload_one_period(spark: SparkSession, source_dir: str, dataset: str | None
         pages = pages.join(latest, pages["bas_ym"] == latest["p"], "left_semi")
     else:
         pages = pages.where(F.col("bas_ym") == bas_ym)
-    walk = cut_lineage(P.request_pages(P.page_facts(pages, {dataset: C.DATASETS[dataset]})))
+    walk = P.materialized_walk(pages, {dataset: C.DATASETS[dataset]})
     return load_report(walk)
 
 
@@ -168,7 +166,7 @@ def updated_facts(spark: SparkSession, source_dir: str, tables=C.COMPANY_FACTS,
     period loaded for its dataset, plus the loaded rows.
     """
     pages = read_pages(spark, source_dir)
-    walk = cut_lineage(P.request_pages(P.page_facts(pages)))
+    walk = P.materialized_walk(pages)
     stored = stored_company_facts(spark, source_dir)
     starts = L.id_starts(spark, stored)
     loaded = load_report(walk).where(F.col("status") == LOADED) \

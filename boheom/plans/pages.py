@@ -11,7 +11,6 @@ from boheom.functions import json as J
 from boheom.functions import numbers as N
 from boheom.functions import text as X
 from boheom.operators import pages as P
-from boheom.session import cut_lineage
 from boheom.sources.landed import read_pages
 
 
@@ -22,7 +21,7 @@ def _walk(pages: DataFrame) -> DataFrame:
     payloads from being parsed again for each branch. It holds one small
     row per page.
     """
-    return cut_lineage(P.request_pages(P.page_facts(pages)))
+    return P.materialized_walk(pages)
 
 
 def parse_page_envelopes(spark: SparkSession, source_dir: str) -> DataFrame:

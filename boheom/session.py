@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are planned for. AQE re-plans joins and coalesces
@@ -77,6 +78,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (reliable checkpoint)."""
+    """Materialise ``df`` in the shared checkpoint folder (reliable checkpoint).
+
+    The rows are persisted while the checkpoint is written, since writing a
+    checkpoint otherwise computes the plan a second time; the persisted copy
+    is released once the checkpoint files exist.
+    """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

@@ -18,7 +18,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     not the work that made them.
     """
     path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

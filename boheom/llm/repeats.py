@@ -104,9 +104,9 @@ def mark_anchors(docs: DataFrame, length: int) -> DataFrame:
 
 def _runs(ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places of each id, in order, as runs without a gap."""
-    new = np.ones(len(places), bool)
-    new[1:] = (ids[1:] != ids[:-1]) | (places[1:] != places[:-1] + 1)
-    starts = np.flatnonzero(new)
+    if not len(places):
+        return ids, places, places
+    starts = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (places[1:] != places[:-1] + 1)))
     ends = np.append(starts[1:], len(places)) - 1
     return ids[starts], places[starts], places[ends]
 

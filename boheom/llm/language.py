@@ -156,6 +156,8 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", rows: int =
                                           "bias": pa.array([model.bias.tolist()], pa.list_(pa.float64())), "level": [model.unsure_below]})
 
     fitted = sample.select("t", "l").coalesce(1).mapInArrow(learn, "languages array<string>, scores binary, bias array<double>, level double").first()
+    if fitted is None:  # no row, so no task had anything to learn from
+        return train([], [])
     scores = np.frombuffer(fitted.scores, np.float32).reshape(BUCKETS, len(fitted.languages))
     return LanguageModel(fitted.languages, scores, np.array(fitted.bias), fitted.level)
 

@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 
 
 def parse(text: Column) -> Column:
-    """VARIANT of a JSON text, NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of a JSON text, NULL when the text is not valid JSON.
+
+    The parser stops after the first complete value. Inside an array and an
+    object, text that follows the value is met and makes the whole invalid.
+    """
+    return get(F.try_parse_json(F.concat(F.lit('[{"v":'), text, F.lit("}]"))), "$[0].v")
 
 
 def get(v: Column, path: str, type_: str | None = None) -> Column:

@@ -23,6 +23,8 @@ from boheom.functions import json as J
 
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _WIDE = "decimal(38,18)"
+#: Places that an exponent moves the point at most; farther on, a number is out of range or zero.
+FARTHEST_POINT = 5000
 
 
 def source_text(v: Column) -> Column:
@@ -53,16 +55,39 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _without_exponent(number: Column) -> Column:
+    """A number's text with its point moved to where the exponent puts it."""
+    def part(pattern: str) -> Column:
+        return F.regexp_extract(number, pattern, 1)
+
+    def moved(p: Column) -> Column:
+        far = F.when(p["power"].startswith("-"), F.lit(-FARTHEST_POINT)).otherwise(F.lit(FARTHEST_POINT))
+        power = F.greatest(F.lit(-FARTHEST_POINT), F.least(F.lit(FARTHEST_POINT), F.coalesce(p["power"].try_cast("int"), far)))
+        point = F.char_length(p["whole"]) + power
+        before = F.greatest(point, F.lit(0))
+        digits = F.concat(F.repeat(F.lit("0"), F.greatest(-point, F.lit(0))), p["whole"], p["fraction"])
+        digits = F.concat(digits, F.repeat(F.lit("0"), F.greatest(before - F.char_length(digits), F.lit(0))))
+        return F.concat(p["sign"], digits.substr(F.lit(1), before), F.lit("."),
+                        digits.substr(before + 1, F.char_length(digits)))
+
+    return let(F.struct(part("^([+-]?)").alias("sign"), part("^[+-]?([0-9]*)").alias("whole"),
+                        part(r"\.([0-9]*)").alias("fraction"), part("[eE]([+-]?[0-9]+)$").alias("power")), moved)
+
+
 def _wide_decimal(text: Column) -> Column:
     """DECIMAL(38,18) of a numeric text after dropping commas and blanks, or NULL.
 
-    Fraction digits past the 18th are cut (not rounded) first, so neither
-    truncation to an integer nor rounding to four places can be pushed across
-    a boundary by the intermediate type.
+    Fraction digits past the 18th are cut (not rounded), once an exponent has
+    moved the point, so neither truncation to an integer nor rounding to four
+    places can be pushed across a boundary by the intermediate type.
     """
     t = F.regexp_replace(F.regexp_replace(text, ",", ""), r"(?U)^\s+|\s+$", "")
-    t = F.regexp_replace(t, r"(\.[0-9]{18})[0-9]+", "$1")
-    return let(t, lambda x: F.when(x.rlike(NUMBER_PATTERN), x.try_cast(_WIDE)))
+
+    def convert(x: Column) -> Column:
+        plain = F.when(x.rlike("[eE]"), _without_exponent(x)).otherwise(x)
+        return F.when(x.rlike(NUMBER_PATTERN), F.regexp_replace(plain, r"(\.[0-9]{18})[0-9]+", "$1").try_cast(_WIDE))
+
+    return let(t, convert)
 
 
 def clean_int_text(kind: Column, text: Column) -> Column:

@@ -51,8 +51,9 @@ def company_dimension(facts: dict[str, DataFrame], run_ts: dt.datetime | None =
     """One row per distinct stored company name that fits its 100-character column.
 
     company_type is the sector when the name occurs in one sector only and
-    NULL when in both. Names already in ``existing`` keep their ids; new
-    names continue after its largest id.
+    NULL when in both. Rows in ``existing`` stay, also those whose names the
+    facts no longer carry, and keep their ids; new names continue after the
+    largest id.
     """
     limit = C.TABLES["dim_insurance_company"].column("company_name").limit
     names = union_all([df.where(F.col("company_name").isNotNull())
@@ -69,12 +70,15 @@ def company_dimension(facts: dict[str, DataFrame], run_ts: dt.datetime | None =
     if existing is None:
         return dense_ids(typed, ["company_name"], 1, name="company_id") \
             .select("company_id", "company_name", "company_type", ts)
-    old = existing.select("company_id", "company_name")
-    known = typed.join(old, "company_name", "inner")
-    fresh = typed.join(old, "company_name", "left_anti")
+    now = typed.select("company_name", F.struct("company_type").alias("now"))
+    known = existing.join(now, "company_name", "left").select(
+        "company_id", "company_name",
+        F.when(F.col("now").isNotNull(), F.col("now.company_type")).otherwise(F.col("company_type")).alias("company_type"),
+        "created_at")
+    fresh = typed.join(existing.select("company_name"), "company_name", "left_anti")
     start = existing.agg((F.coalesce(F.max("company_id"), F.lit(0)) + 1).alias("s")).first()["s"]
     fresh = dense_ids(fresh, ["company_name"], int(start), name="company_id")
-    return known.unionByName(fresh).select("company_id", "company_name", "company_type", ts)
+    return known.unionByName(fresh.select("company_id", "company_name", "company_type", ts))
 
 
 def insurance_type_dimension(facts: dict[str, DataFrame]) -> DataFrame:

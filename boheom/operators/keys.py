@@ -9,15 +9,17 @@ from boheom.functions import text as X
 from boheom.operators.facts import stacked, union_all
 
 
-def dense_ids(df: DataFrame, order: list[str], start: Column | int, buckets: int = 64,
+def dense_ids(df: DataFrame, order: list[str], start: Column | int, buckets: int | None = None,
               name: str = "id") -> DataFrame:
     """Add ids start, start+1, … over ``df`` without a single-partition sort.
 
     Rows are hashed on their (unique) ``order`` columns into ``buckets``
-    groups; each group is numbered locally, and a running sum over the
-    ``buckets`` group sizes (a tiny window) gives each group's offset. Ids are
-    deterministic for the same input rows.
+    groups, by default as many as there are shuffle partitions; each group is
+    numbered locally, and a running sum over the group sizes (a tiny window)
+    gives each group's offset. Ids are deterministic for the same input rows
+    and number of groups.
     """
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     start_col = F.lit(start) if isinstance(start, int) else start
     b = df.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)))
     local = b.withColumn("_n", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))

@@ -105,8 +105,11 @@ def fact_rows(pages: DataFrame, spec: C.DatasetSpec, walk: DataFrame,
     """
     table = C.TABLES[spec.table]
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
-    ds_pages = pages.where(F.col("dataset") == spec.operation)
-    chosen = chosen_pages(walk.where(F.col("dataset") == spec.operation), starts)
+    own_walk = walk.where(F.col("dataset") == spec.operation)
+    # One request per period is loaded, whatever the number of refetches; only its pages are parsed.
+    used = F.broadcast(request_offsets(own_walk).select("request_id"))
+    ds_pages = pages.where(F.col("dataset") == spec.operation).join(used, "request_id", "left_semi")
+    chosen = chosen_pages(own_walk, starts)
     rows = P.items_of(ds_pages, chosen.select("page_id", "first_id"),
                       project=lambda items: map_items(items, spec),
                       datasets={spec.operation: spec})

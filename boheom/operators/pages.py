@@ -56,20 +56,6 @@ def _by_dataset(fn, datasets: dict[str, C.DatasetSpec], default: Column) -> Colu
     return default if expr is None else expr.otherwise(default)
 
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Spread landed pages over the cluster before parsing when the scan is narrow.
-
-    Parsing dominates the page jobs. A large landing zone already scans as
-    many splits, and then nothing changes; a few large files (or one row
-    group) would leave most cores idle, so such a scan is dealt round-robin
-    to the default parallelism first.
-    """
-    target = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < target:
-        return pages.repartition(target)
-    return pages
-
-
 def parsed_pages(pages: DataFrame, datasets: dict[str, C.DatasetSpec] | None = None) -> DataFrame:
     """Page rows with the selected response table's items as array<variant>.
 
@@ -79,8 +65,7 @@ def parsed_pages(pages: DataFrame, datasets: dict[str, C.DatasetSpec] | None = N
     Each step is its own projection so the parse is evaluated once.
     """
     datasets = datasets or C.DATASETS
-    df = spread(pages.select(*PAGE_COLUMNS, "payload"))
-    df = df.select(*PAGE_COLUMNS, J.parse(F.col("payload")).alias("doc"))
+    df = pages.select(*PAGE_COLUMNS, J.parse(F.col("payload")).alias("doc"))
     df = df.withColumn("body", J.get(F.col("doc"), "$.response.body"))
     df = df.select(
         "*",
@@ -112,6 +97,10 @@ def parsed_pages(pages: DataFrame, datasets: dict[str, C.DatasetSpec] | None = N
         items_state.alias("items_state"),
         J.get(F.col("items_v"), "$.item").alias("item_v"),
     )
+    # An item that is there but holds no rows, such as null or "", is a fault and not an empty page.
+    unusable = F.col("item_v").isNotNull() & J.as_array(F.col("item_v")).isNull() & ~J.is_object(F.col("item_v"))
+    df = df.withColumn("items_state", F.when((F.col("items_state") == "object") & unusable, F.lit("bad"))
+                       .otherwise(F.col("items_state")))
     empty = F.array().cast("array<variant>")
     item_arr = (F.when(F.col("items_state") != "object", empty)
                 .otherwise(F.coalesce(J.as_array(F.col("item_v")),

@@ -137,11 +137,12 @@ def length_violations(facts: dict[str, DataFrame],
     """(table_name, id, column_name, length) for text over its declared limit.
 
     Length counts code points after removing trailing spaces only; the
-    check is a narrow per-row filter with no shuffle.
+    check is a narrow per-row filter with no shuffle. Date keys are left to
+    the calendar check.
     """
     parts = []
     for name, df in facts.items():
-        limited = [c for c in tables[name].columns if c.limit is not None and c.name in df.columns]
+        limited = [c for c in tables[name].columns if c.limit is not None and c.name in df.columns and c.name != "date_key"]
         cells = F.array(*[F.struct(F.lit(c.name).alias("column_name"),
                                    F.char_length(F.rtrim(F.col(c.name))).alias("length"),
                                    F.lit(c.limit).alias("limit")) for c in limited])

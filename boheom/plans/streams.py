@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from boheom import catalog as C
 from boheom.plans import warehouse as W
 from boheom.session import scratch_path
+from boheom.sources.warehouse import _Fs
 from boheom.streaming import landed_pages, quality_counts
 
 
-def _table_stream_path(source_dir: str, table: str) -> tuple[str, str]:
-    """(folder, glob) that makes a file stream read one table's files in ``source_dir``."""
-    return source_dir.rstrip("/"), f"{table}.parquet"
+def _table_stream_path(spark: SparkSession, source_dir: str, table: str) -> tuple[str, str]:
+    """(folder, glob) that makes a file stream read one table, stored as a file or as a folder of part files."""
+    path = f"{source_dir.rstrip('/')}/{table}.parquet"
+    return (path, "*.parquet") if _Fs(spark).is_folder(path) else (source_dir.rstrip("/"), f"{table}.parquet")
 
 
 def stream_load_landed_pages(spark: SparkSession, source_dir: str,
@@ -26,7 +28,7 @@ def stream_load_landed_pages(spark: SparkSession, source_dir: str,
     """Load api_pages as a stream into a fresh warehouse; returns the per-period report."""
     root = scratch_path(spark, "stream-load")
     wh = W.create_warehouse(spark, f"{root}/warehouse", run_ts=run_ts)
-    folder, glob = _table_stream_path(source_dir, "api_pages")
+    folder, glob = _table_stream_path(spark, source_dir, "api_pages")
     spark_reader_opts = {"pathGlobFilter": glob}
     q = _start_pages(spark, folder, wh, f"{root}/checkpoint", spark_reader_opts, run_ts)
     q.awaitTermination()
@@ -48,7 +50,7 @@ def stream_quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream-quality")
     streams = {}
     for t in C.COMPANY_FACTS:
-        folder, glob = _table_stream_path(source_dir, t)
+        folder, glob = _table_stream_path(spark, source_dir, t)
         streams[t] = spark.readStream.schema(C.TABLES[t].schema).option("pathGlobFilter", glob).parquet(folder)
     for q in quality_counts.start_streams(spark, streams, root, f"{root}/checkpoint"):
         q.awaitTermination()

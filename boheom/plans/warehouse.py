@@ -24,7 +24,7 @@ from boheom.operators import loading as L
 from boheom.operators import mart as M
 from boheom.operators import pages as P
 from boheom.operators import quality as Q
-from boheom.plans.loads import KEPT_OLD, LOADED, load_report
+from boheom.plans.loads import LOADED, load_report
 from boheom.session import cut_lineage
 from boheom.sources.warehouse import Warehouse
 
@@ -34,6 +34,10 @@ REPORT_SCHEMA = ("dataset string, bas_ym string, table_name string, request_id b
                  "rows_loaded bigint, status string")
 
 
+class LoadFailed(Exception):
+    """Some datasets could not be written; their periods keep their old rows and are tried again by the next run."""
+
+
 def month_end(bas_ym: str | None) -> str | None:
     if bas_ym is None or len(bas_ym) != 6 or not bas_ym.isdigit() or not 1 <= int(bas_ym[4:]) <= 12 \
             or int(bas_ym[:4]) < 1:
@@ -106,7 +110,9 @@ def load_datasets(spark: SparkSession, pages: DataFrame, wh: Warehouse,
     their rows. Periods already loaded from the same request are skipped
     unless ``force``, so a rerun or a restart after a stop loads nothing
     twice. Each dataset is independent: one failing does not stop the
-    others. Returns the per-period report.
+    others, but in the end ``LoadFailed`` names those that failed. Rows of a
+    period that is no month have no date key; they join the stored rows
+    without one. Returns the per-period report.
     """
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
     run_id = f"{run_ts:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
@@ -118,7 +124,7 @@ def load_datasets(spark: SparkSession, pages: DataFrame, wh: Warehouse,
     walk = cut_lineage(P.request_pages(facts))
     report = load_report(walk).collect()  # one row per (dataset, period): small
     write_quarantine(wh, pages, walk, run_id)
-    out = []
+    out, failed = [], {}
     for op, spec in specs.items():
         rows = [r for r in report if r.dataset == op]
         loaded = [r for r in rows if r.status == LOADED]
@@ -131,13 +137,17 @@ def load_datasets(spark: SparkSession, pages: DataFrame, wh: Warehouse,
                     .select(F.lit(op).alias("dataset"), "start")
                 todo_walk = walk.where((F.col("dataset") == op)
                                        & F.col("bas_ym").isin([r.bas_ym for r in todo]))
-                new_rows = L.fact_rows(pages, spec, todo_walk, starts, run_ts)
-                wh.replace_partitions(spec.table, new_rows, [month_end(r.bas_ym) for r in todo],
-                                      loads={r.bas_ym: r.request_id for r in todo})
+                new_rows = L.fact_rows(pages, spec, todo_walk, starts, run_ts).select(*stored.columns)
+                periods_of = [month_end(r.bas_ym) for r in todo]
+                if None in periods_of:
+                    new_rows = new_rows.unionByName(wh.read(spec.table, [None]))
+                wh.replace_partitions(spec.table, new_rows, periods_of, loads={r.bas_ym: r.request_id for r in todo})
             out += [tuple(r) for r in rows]
-        except Exception:
+        except Exception as error:
             log.exception("load of %s failed; its periods keep their old rows", op)
-            out += [(r.dataset, r.bas_ym, r.table_name, r.request_id, 0, KEPT_OLD) for r in rows]
+            failed[op] = error
+    if failed:
+        raise LoadFailed("Load failed: " + ", ".join(failed)) from next(iter(failed.values()))
     return spark.createDataFrame(out, REPORT_SCHEMA)
 
 

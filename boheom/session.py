@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -11,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are planned for. AQE re-plans joins and coalesces
 # partitions at run time; skew-join splitting guards the one very large
-# company that holds a tenth of every table.
+# company that holds a tenth of every table. Small splits let a few large page
+# files be parsed by many tasks. JSON objects that repeat a name keep the last value.
 RECOMMENDED_CONF = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -63,10 +65,6 @@ def shared_dir(spark: SparkSession) -> str:
         if d:
             spark.sparkContext.setCheckpointDir(d)
             d = spark.sparkContext.getCheckpointDir()
-    if not d and spark.sparkContext.master.startswith("local"):
-        # A local session has no cluster: its own temporary folder is shared by all tasks.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="boheom-checkpoints-"))
-        d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder")
     return d.rstrip("/")

@@ -16,6 +16,8 @@ import time
 import urllib.parse
 import urllib.request
 from dataclasses import dataclass
+from itertools import count
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,8 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from boheom import catalog as C
 
+#: Pages are stamped with Korean time, on which reporting periods depend.
+KOREA = ZoneInfo("Asia/Seoul")
 PAGE_SCHEMA = ("request_id bigint, dataset string, bas_ym string, page_no int, "
                "num_of_rows int, fetched_at timestamp_ntz, payload string")
 
@@ -65,17 +69,29 @@ def http_get(url: str, timeout: float) -> str:
         return resp.read().decode("utf-8")
 
 
-def _page_done(payload: str, title: str | None, seen: int) -> tuple[int, bool]:
-    """(items on the page, stop) by the paging rule; unreadable pages stop."""
+def page_size(payload: str, title: str | None) -> tuple[int, int]:
+    """Items that a page holds and items that it announces for the whole request; (0, 0) if it can't be read."""
     try:
-        body = json.loads(payload)["response"]["body"]
-        tables = [t for t in body.get("tableList", []) if title is None or t.get("title") == title]
-        items = tables[0].get("items", {}).get("item", [])
-        n = 1 if isinstance(items, dict) else len(items)
-        total = int(tables[0].get("totalCount", 0))
-    except Exception:
-        return 0, True
-    return n, n == 0 or seen + n >= total
+        match json.loads(payload):
+            case {"response": {"body": {"tableList": list(tables)}}}:
+                wanted = next((t for t in tables if title in (None, t.get("title"))), None)
+            case _:
+                return 0, 0
+        match wanted:
+            case {"items": {"item": list(rows)}}:
+                return len(rows), int(wanted.get("totalCount") or 0)
+            case {"items": {"item": {}}}:
+                return 1, int(wanted.get("totalCount") or 0)
+    except (ValueError, TypeError, AttributeError):
+        pass
+    return 0, 0
+
+
+def service_of(dataset: str) -> str:
+    """The API service that offers a dataset."""
+    if dataset in C.AUTO_DATASETS:
+        return "GetFPAtmbInsujoinInfoService"
+    return "GetLifeInsuCompInfoService" if dataset in C.LIFE_DATASETS else "GetNonlInsuCompInfoService"
 
 
 class StatisticsApiReader(DataSourceReader):
@@ -92,30 +108,29 @@ class StatisticsApiReader(DataSourceReader):
         timeout = float(self.options.get("timeout", "30"))
         first_id = int(self.options.get("first_request_id", "1"))
         spec = C.DATASETS[partition.dataset]
-        page, seen = 1, 0
-        while True:
+        landed = 0
+        for page in count(1):
             if base.startswith("file:"):
                 # Recorded responses laid out as <endpoint>/<dataset>/<period>/<page>.json
                 url = f"{base}/{partition.dataset}/{partition.bas_ym}/{page}.json"
             else:
                 query = urllib.parse.urlencode({"serviceKey": key, "pageNo": page, **partition.params})
-                url = f"{base}/{partition.dataset}?{query}"
+                url = f"{base}/{service_of(partition.dataset)}/{partition.dataset}?{query}"
             payload = http_get(url, timeout)
-            fetched = dt.datetime.now()
+            fetched = dt.datetime.now(KOREA).replace(tzinfo=None)
             yield (first_id + partition.request_id, partition.dataset, partition.bas_ym, page,
                    int(partition.params.get("numOfRows", C.PAGE_SIZE)), fetched, payload)
-            n, stop = _page_done(payload, spec.title, seen)
-            seen += n
-            if stop:
-                break
-            page += 1
+            items, announced = page_size(payload, spec.title)
+            landed += items
+            if not items or landed >= announced:
+                return
             time.sleep(float(self.options.get("pause", "0")))
 
 
 class StatisticsApiSource(DataSource):
     """``spark.read.format("statistics_api")``: raw pages of planned requests.
 
-    Options: ``endpoint`` (base URL; the dataset name is appended; a
+    Options: ``endpoint`` (base URL; service and dataset are appended; a
     ``file:`` URL reads recorded responses from ``<dataset>/<period>/<page>.json``),
     ``api_secret`` (the access key; Spark redacts options named like secrets in plans), ``plan`` (JSON list of {dataset, bas_ym, params}),
     ``timeout`` seconds, ``pause`` between pages, ``first_request_id``.

@@ -39,6 +39,7 @@ class _Fs:
 
     def __init__(self, spark: SparkSession):
         self.jvm = spark.sparkContext._jvm
+        self.gateway = spark.sparkContext._gateway
         self.conf = spark.sparkContext._jsc.hadoopConfiguration()
 
     def _path(self, p: str):
@@ -64,13 +65,26 @@ class _Fs:
             stream.close()
 
     def create_text(self, p: str, text: str) -> None:
-        """Create a new file; fails if it already exists (the commit point)."""
+        """Create a new file with its whole content; fails if it already exists (the commit point).
+
+        The text is written under another name first, so a crash leaves no
+        half-written file where readers look.
+        """
         path, fs = self._path(p)
-        out = fs.create(path, False)
+        draft, _ = self._path(f"{p}.{uuid.uuid4().hex}.tmp")
+        out = fs.create(draft, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        rename = getattr(self.jvm.org.apache.hadoop.fs, "Options$Rename")
+        never_overwrite = self.gateway.new_array(rename, 1)
+        never_overwrite[0] = rename.NONE
+        self.jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), self.conf).rename(draft, path, never_overwrite)
+
+    def is_folder(self, p: str) -> bool:
+        path, fs = self._path(p)
+        return fs.exists(path) and fs.getFileStatus(path).isDirectory()
 
     def escape(self, value: str) -> str:
         return self.jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(value)
@@ -150,10 +164,9 @@ class Warehouse:
         else:
             keyed = data.withColumn("_pk", F.coalesce(F.col(spec.partition_column).cast("string"),
                                                        F.lit(NULL_KEY)))
-            # Sorting by period inside each task lets every task write its
-            # periods one after another, without a shuffle and without one
-            # open file per period.
-            keyed.observe(obs, F.count(F.lit(1)).alias("n")).sortWithinPartitions("_pk") \
+            # Rebalancing brings a period's rows together and splits large
+            # periods, so the number of files follows the amount of data.
+            keyed.observe(obs, F.count(F.lit(1)).alias("n")).hint("rebalance", "_pk") \
                 .write.mode("errorifexists").partitionBy("_pk").parquet(target)
             folders = [n for n in self.fs.list_names(target) if n.startswith("_pk=")]
         return version, int(obs.get.get("n", 0)), folders

@@ -137,8 +137,10 @@ class Page:
                 self.items_state = "missing"
             elif isinstance(sel["items"], dict):
                 self.items_state = "object"
-                item = sel["items"].get("item")
+                item = sel["items"].get("item", [])
                 self.items = item if isinstance(item, list) else ([item] if isinstance(item, dict) else [])
+                if not isinstance(item, (list, dict)):
+                    self.items_state = "bad"
             else:
                 self.items_state = "bad"
         spec = C.DATASETS.get(self.dataset)

@@ -27,9 +27,16 @@ INT_CASES = [
     ('"NaN"', None, False), ('"N/A"', None, False), ('"12%"', None, False), ("true", None, False),
     ("1.5", 1, True), ("2e3", 2000, True), ('"9223372036854775808"', None, False),
     ('"0.9999999999999999999"', 0, True), ("{}", None, False),
+    ('"0.00000000000000000012e20"', 12, True), ('"9999999999999999999e-19"', 0, True), ('"-12.5e+1"', -125, True),
+    ('"1e99999999999"', None, False), ('"1e-99999999999"', 0, True), ('"0e999"', 0, True), ('".5E1"', 5, True),
 ]
 
 
+def test_only_whole_texts_are_json(spark):
+    texts = ['{"a":1}', ' {"a":1}\n', '{"a":1} x', '{"a":1}}', '{"a":1}]', '{"a":1}{"a":2}', '{"a":', "", "null", "7"]
+    assert one_col(spark, texts, lambda c: J.parse(c).isNotNull()) == [True, True] + [False] * 6 + [True, True]
+
+
 def test_integer_rule(spark):
     got = one_col(spark, [c[0] for c in INT_CASES], lambda c: N.clean_int(J.parse(c)))
     assert [(r.value, r.ok) for r in got] == [(c[1], c[2]) for c in INT_CASES]

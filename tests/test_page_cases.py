@@ -74,6 +74,8 @@ def test_item_shapes(spark):
     ])
     assert [f[i].item_count for i in range(1, 7)] == [2, 1, 0, 0, 0, 0]
     assert [f[i].problem for i in range(1, 7)] == [None, None, None, "bad_items", "bad_items", None]
+    unusable = facts_of(spark, [(i, i, 1, 0, body([table(TITLE, 1, {"item": value})])) for i, value in enumerate([None, "", 7, "x", True])])
+    assert {r.problem for r in unusable.values()} == {"bad_items"}
 
 
 def walk(spark, rows):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boheom.llm import bpe, decontamination, fingerprints, language, near_duplicates, ngram_scores, repeats, sharding, warc
+from boheom.llm.storage import limit_batches
 from boheom.sources.landed import read_table
 
 SHARDS = 16
@@ -46,6 +47,7 @@ def archive_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def tokenize_documents(spark: SparkSession, source_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Encode all documents to token ids and decode them again."""
+    limit_batches(spark)
     tokenizer = bpe.read_tokenizer(tokenizer_path)
     coded = read_table(spark, source_dir, "documents").select("doc_id", bpe.encode(F.col("text"), tokenizer).alias("ids")) \
         .withColumn("decoded", bpe.decode(F.col("ids"), tokenizer))

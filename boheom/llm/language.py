@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boheom.llm.storage import limit_batches
+
 #: Length of the longest n-gram, size of the hash table and of its vectors.
 GRAM_BYTES, BUCKETS, DIMENSIONS = 4, 1 << 13, 16
 #: Texts are worked through in pieces of so many bytes.
@@ -174,6 +176,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
         names, scores = model.predict(texts.to_pylist())
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
+    limit_batches(docs.sparkSession)
     found = docs.withColumn("_found", predict(F.col(text)))
     rejected = (F.col("_found.lang_pred") == UNKNOWN) & (F.col("_found.score") == 0) | (F.col("_found.score") < model.unsure_below)
     return found.withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score"), "rejected": rejected}).drop("_found")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from boheom.llm.components import connected_components
 from boheom.llm.shingles import mix, shingle_sets
-from boheom.llm.storage import stored
+from boheom.llm.storage import limit_batches, stored
 
 BINS, BANDS, BAND_BINS = 128, 25, 5
 #: Documents of a bucket that the others are compared with in a round.
@@ -156,6 +156,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     words, is linked with nothing. Rows without a key are left out; rows that
     share a key count as one document.
     """
+    limit_batches(docs.sparkSession)
     own = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where(F.col("id").isNotNull())
     sketches = stored(sketch_documents(own), "sketches")
     # Equal sets are one node of the graph, whatever their number.

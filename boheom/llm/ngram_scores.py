@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boheom.llm.shingles import mix, word_groups
+from boheom.llm.storage import limit_batches
 
 #: Entries of the table of word counts, as a power of two; two numbers and 20 bits of the pair's hash make its key.
 WORD_BITS = 22
@@ -77,6 +78,7 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     or null, has ``log_score`` 0 and no mean. Rows without a key are left out;
     rows that share a key are scored as one document, once for each of them.
     """
+    limit_batches(docs.sparkSession)
     own = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where(F.col("id").isNotNull())
     counts = word_counts(own)
     log_counts = np.log(np.maximum(counts, 1)).astype(np.float32)

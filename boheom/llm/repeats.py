@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boheom.llm.shingles import mix, powers
-from boheom.llm.storage import stored
+from boheom.llm.storage import limit_batches, stored
 from boheom.llm.suffix_array import common_prefixes, suffix_array
 
 LENGTH = 400
@@ -206,6 +206,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     its places are removed. A null text counts as empty. Rows without a key are
     left out; rows that share a key and a text are copies of each other.
     """
+    limit_batches(docs.sparkSession)
     own = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).where(F.col("id").isNotNull())
     # Of equal texts only the first is searched, however many there are. All are removed.
     bytes_ = F.octet_length("text").cast("bigint")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boheom.session import scratch_path
@@ -11,6 +11,17 @@ from boheom.session import scratch_path
 BROADCAST_ROWS = 500_000
 
 
+#: Texts that a Python task gets at a time, at most. Spark's default of 10,000 is for short rows.
+BATCH_ROWS = 1_000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python tasks in batches of ``BATCH_ROWS`` at most."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
 

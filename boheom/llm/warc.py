@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boheom.llm.storage import stored
+from boheom.llm.storage import limit_batches, stored
 from boheom.session import scratch_path
 
 #: Numbers that the seekable format lays down.
@@ -184,6 +184,7 @@ def archive_and_read_back(pages: DataFrame, key: str = "page_id", url: str = "ur
     counts as empty, a null address is left out of the record. Rows without a
     key are left out; rows that repeat a key give a record each.
     """
+    limit_batches(pages.sparkSession)
     rows = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), F.coalesce(F.col(payload), F.lit("")).alias("payload")) \
         .where(F.col("id").isNotNull())
     folder = scratch_path(pages.sparkSession, "web-archive")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boheom.llm import bpe, decontamination, language, near_duplicates, repeats
-from boheom.llm.storage import stored
+from boheom.llm.storage import limit_batches, stored
 from boheom.sources.landed import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -48,6 +48,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: st
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Encode texts to token ids. A text that doesn't come back from them is an error."""
+    limit_batches(spark)
     tokenizer = bpe.read_tokenizer()
     coded = docs.withColumn("tokens", bpe.encode(F.col("text"), tokenizer))
     same = F.coalesce("text", F.lit("")) == bpe.decode(F.col("tokens"), tokenizer)

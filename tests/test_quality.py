@@ -11,7 +11,7 @@ from boheom.operators import quality as Q
 TS = dt.datetime(2024, 2, 1)
 AUTO_SCHEMA = ("id long, date_key string, ins_type string, coverage string, sex string, age_group string, "
                "origin string, car_type string, join_cnt long, elapsed_premium long, created_at timestamp_ntz")
-VALID = ("20240101", "자동차", "종합", "남", "30대", "국산", "승용차", 100, 5000, TS)
+VALID = ("20250430", "개인용", "대물", "여", "50대", "외산", "화물차", 17, 4321, TS)  # made up
 
 
 def auto(spark, *rows):
@@ -34,8 +34,7 @@ def test_null_and_duplicate_checks_on_planted_faults(spark):
 
 def test_duplicate_groups_count_keys_not_rows(spark):
     three = auto(spark, VALID, VALID, VALID)
-    null_sex = auto(spark, (VALID[0], "자동차", "종합", None, "30대", "국산", "승용차", 1, 2, TS),
-                    (VALID[0], "자동차", "종합", None, "30대", "국산", "승용차", 3, 4, TS))
+    null_sex = auto(spark, (*VALID[:3], None, *VALID[4:7], 1, 2, TS), (*VALID[:3], None, *VALID[4:7], 3, 4, TS))
     assert Q.duplicate_key_groups({"fact_auto_contract": three}).count() == 1
     assert Q.duplicate_key_groups({"fact_auto_contract": null_sex}).count() == 1
 
@@ -72,11 +71,11 @@ def test_mart_multiplies_rows_for_a_name_in_both_sectors(spark):
     f = "id long, date_key string, company_name string, account_code string, account_name string, amount long, ratio decimal(10,4), created_at timestamp_ntz"
     lb = "id long, date_key string, company_name string, contract_type_code string, contract_type_name string, quarter_amount long, quarter_cnt long, created_at timestamp_ntz"
     nb = "id long, date_key string, company_name string, ins_type_code string, ins_type_name string, amount long, created_at timestamp_ntz"
-    k = ("20240131", "회사A")
+    k = ("20250531", "두루보험")  # a made-up insurer in both sectors
     facts = {
-        "fact_life_general": spark.createDataFrame([(1, *k, "t", "직원", 100, 100, TS)], g),
+        "fact_life_general": spark.createDataFrame([(1, *k, "t", "직원", 38, 36, TS)], g),
         "fact_nonlife_general": spark.createDataFrame([(1, *k, "t", "직원", 7, 7, TS)], g),
-        "fact_life_finance": spark.createDataFrame([(1, *k, "001", "총자산", 1000000, None, TS)], f),
+        "fact_life_finance": spark.createDataFrame([(1, *k, "A9", "총자산", 70250, None, TS)], f),
         "fact_nonlife_finance": spark.createDataFrame([(1, *k, "001", "부채", 5, None, TS)], f),
         "fact_life_business": spark.createDataFrame([(1, *k, "01", "x", 0, 3, TS)], lb),
         "fact_nonlife_business": spark.createDataFrame([(1, *k, "01", "x", 9, TS)], nb),
@@ -84,7 +83,7 @@ def test_mart_multiplies_rows_for_a_name_in_both_sectors(spark):
     rows = M.monthly_summary(facts).collect()
     assert len(rows) == 8
     by_sector = {(r.company_type, r.total_asset, r.new_contract_cnt) for r in M.monthly_summary(facts, by_sector=True).collect()}
-    assert by_sector == {("생명", 1000000, 3), ("손해", 0, 9)}
+    assert by_sector == {("생명", 70250, 3), ("손해", 0, 9)}
     only_staff = {"fact_life_general": facts["fact_life_general"],
                   **{t: spark.createDataFrame([], facts[t].schema) for t in facts if t != "fact_life_general"}}
-    assert [tuple(r) for r in M.monthly_summary(only_staff).collect()] == [("20240131", "회사A", "생명", 100, 0, 0)]
+    assert [tuple(r) for r in M.monthly_summary(only_staff).collect()] == [(*k, "생명", 36, 0, 0)]

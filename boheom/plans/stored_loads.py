@@ -8,6 +8,7 @@ stored in ``source_dir``. Jobs can run again after a stop: what is loaded stays.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +27,17 @@ MART_COLUMNS = ["date_key", "company_name", "company_type", "total_employee_cnt"
 def open_warehouse(spark: SparkSession, source_dir: str, tables: tuple[str, ...], root: str | None = None) -> Warehouse:
     """The warehouse in ``root`` with at least ``tables`` in it."""
     wh = Warehouse(spark, root or scratch_path(spark, "warehouse"))
-    for table in tables:
-        if not wh.exists(table):
-            if table in C.COMPANY_FACTS:
-                wh.replace(table, read_table(spark, source_dir, table))
-            else:
-                wh.create(table)
+
+    def fill(table: str) -> None:
+        if wh.exists(table):
+            return
+        if table in C.COMPANY_FACTS:
+            wh.replace(table, read_table(spark, source_dir, table))
+        else:
+            wh.create(table)
+
+    with ThreadPoolExecutor(W.LOADS_AT_ONCE) as pool:
+        list(pool.map(fill, tables))
     return wh
 
 

@@ -13,6 +13,7 @@ import calendar
 import datetime as dt
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,10 @@ REPORT_SCHEMA = ("dataset string, bas_ym string, table_name string, request_id b
                  "rows_loaded bigint, status string")
 
 
+#: Datasets whose small write jobs run side by side.
+LOADS_AT_ONCE = 6
+
+
 class LoadFailed(Exception):
     """Some datasets could not be written; their periods keep their old rows and are tried again by the next run."""
 
@@ -124,28 +129,31 @@ def load_datasets(spark: SparkSession, pages: DataFrame, wh: Warehouse,
     walk = cut_lineage(P.request_pages(facts))
     report = load_report(walk).collect()  # one row per (dataset, period): small
     write_quarantine(wh, pages, walk, run_id)
+
+    def load(op: str) -> list[tuple]:
+        spec, rows = specs[op], [r for r in report if r.dataset == op]
+        done = wh.loads(spec.table)
+        todo = [r for r in rows if r.status == LOADED and (force or done.get(r.bas_ym) != r.request_id)]
+        if todo:
+            stored = wh.read(spec.table)
+            starts = stored.agg((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("start")) \
+                .select(F.lit(op).alias("dataset"), "start")
+            todo_walk = walk.where((F.col("dataset") == op) & F.col("bas_ym").isin([r.bas_ym for r in todo]))
+            new_rows = L.fact_rows(pages, spec, todo_walk, starts, run_ts).select(*stored.columns)
+            periods_of = [month_end(r.bas_ym) for r in todo]
+            if None in periods_of:
+                new_rows = new_rows.unionByName(wh.read(spec.table, [None]))
+            wh.replace_partitions(spec.table, new_rows, periods_of, loads={r.bas_ym: r.request_id for r in todo})
+        return [tuple(r) for r in rows]
+
     out, failed = [], {}
-    for op, spec in specs.items():
-        rows = [r for r in report if r.dataset == op]
-        loaded = [r for r in rows if r.status == LOADED]
-        try:
-            done = wh.loads(spec.table)
-            todo = [r for r in loaded if force or done.get(r.bas_ym) != r.request_id]
-            if todo:
-                stored = wh.read(spec.table)
-                starts = stored.agg((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("start")) \
-                    .select(F.lit(op).alias("dataset"), "start")
-                todo_walk = walk.where((F.col("dataset") == op)
-                                       & F.col("bas_ym").isin([r.bas_ym for r in todo]))
-                new_rows = L.fact_rows(pages, spec, todo_walk, starts, run_ts).select(*stored.columns)
-                periods_of = [month_end(r.bas_ym) for r in todo]
-                if None in periods_of:
-                    new_rows = new_rows.unionByName(wh.read(spec.table, [None]))
-                wh.replace_partitions(spec.table, new_rows, periods_of, loads={r.bas_ym: r.request_id for r in todo})
-            out += [tuple(r) for r in rows]
-        except Exception as error:
-            log.exception("load of %s failed; its periods keep their old rows", op)
-            failed[op] = error
+    with ThreadPoolExecutor(LOADS_AT_ONCE) as pool:
+        for op, loaded in {op: pool.submit(load, op) for op in specs}.items():
+            try:
+                out += loaded.result()
+            except Exception as error:
+                log.exception("load of %s failed; its periods keep their old rows", op)
+                failed[op] = error
     if failed:
         raise LoadFailed("Load failed: " + ", ".join(failed)) from next(iter(failed.values()))
     return spark.createDataFrame(out, REPORT_SCHEMA)

@@ -26,6 +26,8 @@ GRAM_BYTES, BUCKETS, DIMENSIONS = 4, 1 << 13, 16
 PIECE_BYTES = 1 << 18
 #: Labelled texts that a model is trained and calibrated on, at most.
 SAMPLE_ROWS = 2_000
+#: Most rows of a group that Spark picks before it brings groups together (its default).
+EARLY_ROWS = 1_000
 #: Share of right predictions that calibration may call unsure, and the surest prediction that it may.
 UNSURE_SHARE, UNSURE_BELOW = 0.001, 0.5
 UNKNOWN = "und"
@@ -148,8 +150,10 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", rows: int =
     model knows no language. Training runs in one task, which sees only the sample.
     """
     usable = labelled.select(F.col(text).alias("t"), F.col(lang).alias("l")).where("l is not null").where(F.col("t").rlike(r"\p{L}"))
-    turn = F.row_number().over(Window.partitionBy("l").orderBy(F.xxhash64("t"), "t"))
-    sample = usable.withColumn("turn", turn).where(F.col("turn") <= rows).orderBy("turn", "l").limit(rows)
+    # One language may have most texts. Each is drawn in parts small enough that only texts drawn by some task leave it.
+    parts = -(-rows // EARLY_ROWS)
+    turn = F.row_number().over(Window.partitionBy("l", F.pmod(F.xxhash64("t"), F.lit(parts))).orderBy(F.xxhash64("t"), "t"))
+    sample = usable.withColumn("turn", turn).where(F.col("turn") <= -(-rows // parts)).orderBy("turn", "l", F.xxhash64("t")).limit(rows)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = [row for batch in batches for row in zip(batch["t"].to_pylist(), batch["l"].to_pylist())]

@@ -9,17 +9,19 @@ from boheom.session import scratch_path
 
 #: Most rows that a side may have to be broadcast (tens of bytes a row).
 BROADCAST_ROWS = 500_000
-
-
 #: Texts that a Python task gets at a time, at most. Spark's default of 10,000 is for short rows.
 BATCH_ROWS = 1_000
+#: A batch ends with the row that brings it to so many bytes, since a few texts may be very long.
+BATCH_BYTES = 16 << 20
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Have the session hand rows to Python tasks in batches of ``BATCH_ROWS`` at most."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
-        spark.conf.set(setting, BATCH_ROWS)
+    """Have the session hand rows to Python tasks in batches of ``BATCH_ROWS`` and about ``BATCH_BYTES`` at most."""
+    for unit, most in (("Records", BATCH_ROWS), ("Bytes", BATCH_BYTES)):
+        setting = f"spark.sql.execution.arrow.max{unit}PerBatch"
+        now = spark.conf.get(setting).rstrip("b")
+        if not (now.isdecimal() and 0 < int(now) <= most):
+            spark.conf.set(setting, most)
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:

@@ -116,14 +116,17 @@ def link_documents(docs: DataFrame, sketches: DataFrame, least_common: int = LEA
     ``CENTRES + 1`` documents, all pairs are checked.
     """
     buckets = sketches.select("id", "n_shingles", F.explode("keys").alias("key"))
-    shared = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    buckets = stored(buckets.join(shared, "key"), "buckets")
+    shared = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Edits of a text may be close to that text only. It meets most of them in most
+    # of its buckets, so half of the buckets take such documents as centres first.
+    company = F.sum("n").over(Window.partitionBy("id"))
+    buckets = stored(buckets.join(shared, "key").withColumn("rank", F.when(F.col("key") % 2 == 0, -company).otherwise(0)).drop("n"), "buckets")
     crowd = buckets.select("id").distinct()
     shingles = stored(shingle_table(docs.join(crowd, "id", "left_semi").dropDuplicates(["id"])), "shingles")
-    links, members, done = None, None, 0
+    links, members = None, None
     while True:
-        turn = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("id", "key"), "id"))
-        centres = buckets.withColumn("turn", turn).where(F.col("turn") <= done + CENTRES).where(F.col("turn") > done) \
+        turn = F.row_number().over(Window.partitionBy("key").orderBy("rank", F.xxhash64("id", "key"), "id"))
+        centres = buckets.withColumn("turn", turn).where(F.col("turn") <= CENTRES) \
             .select("key", F.col("id").alias("centre"), F.col("n_shingles").alias("n"))
         # Sets whose sizes are too far apart can't have enough in common.
         near = (100 * F.least("n", "n_shingles") >= least_common * F.greatest("n", "n_shingles")) & (F.col("id") != F.col("centre"))
@@ -137,12 +140,14 @@ def link_documents(docs: DataFrame, sketches: DataFrame, least_common: int = LEA
             return members
         links = found if links is None else links.unionAll(found)
         members = connected_components(links)
-        done += CENTRES
-        # Only buckets with more documents than have been centres, and not all in one component, go on.
-        held = buckets.join(members, "id", "left").withColumn("c", F.coalesce("component", "id"))
-        open_keys = held.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("c").alias("low"), F.max("c").alias("high")) \
-            .where((F.col("n") > done + 1) & (F.col("low") != F.col("high"))).select("key")
-        buckets = stored(buckets.join(open_keys, "key"), "buckets")
+        # Centres have met their whole bucket and leave it. Buckets whose others are not all in one component go on,
+        # with members of small components as the next centres: they meet all of a large one at once.
+        sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("rank"))
+        met = centres.select("key", F.col("centre").alias("id"))
+        left = buckets.drop("rank").join(met, ["key", "id"], "left_anti").join(members.join(sizes, "component"), "id", "left") \
+            .withColumns({"component": F.coalesce("component", "id"), "rank": F.coalesce("rank", F.lit(1))})
+        open_keys = left.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
+        buckets = stored(left.join(open_keys, "key").drop("component"), "buckets")
         if buckets.isEmpty():
             return members
 

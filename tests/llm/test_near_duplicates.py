@@ -50,6 +50,17 @@ def test_chains_and_groups_of_copies(spark):
     check(spark, [(i, text, None, "", "", "") for i, text in enumerate(texts)])
 
 
+def test_edits_that_are_close_to_their_original_only(spark):
+    words, texts = sentence(8, 400).split(), []
+    for edit in range(60):  # each shares 90 hundredths with the original, and about 81 with other edits
+        changed = list(words)
+        for place in range(4):
+            changed[(edit * 7 + place * 97) % 400] = f"edit{edit}"
+        texts.append(" ".join(changed))
+    texts.insert(30, " ".join(words))
+    check(spark, [(i, text, None, "", "", "") for i, text in enumerate(texts)])
+
+
 def test_no_documents(spark):
     assert near_duplicates(frame(spark, [])).collect() == []
 

@@ -117,15 +117,15 @@ def link_documents(docs: DataFrame, sketches: DataFrame, least_common: int = LEA
     """
     buckets = sketches.select("id", "n_shingles", F.explode("keys").alias("key"))
     shared = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    # Edits of a text may be close to that text only. It meets most of them in most
-    # of its buckets, so half of the buckets take such documents as centres first.
+    # Edits of a text may be close to that text only. It meets most of them in most of its
+    # buckets, so such documents come first, and a group has about the same centres in all its buckets.
     company = F.sum("n").over(Window.partitionBy("id"))
-    buckets = stored(buckets.join(shared, "key").withColumn("rank", F.when(F.col("key") % 2 == 0, -company).otherwise(0)).drop("n"), "buckets")
+    buckets = stored(buckets.join(shared, "key").withColumn("rank", -company).drop("n"), "buckets")
     crowd = buckets.select("id").distinct()
     shingles = stored(shingle_table(docs.join(crowd, "id", "left_semi").dropDuplicates(["id"])), "shingles")
     links, members = None, None
     while True:
-        turn = F.row_number().over(Window.partitionBy("key").orderBy("rank", F.xxhash64("id", "key"), "id"))
+        turn = F.row_number().over(Window.partitionBy("key").orderBy("rank", F.xxhash64("id"), "id"))
         centres = buckets.withColumn("turn", turn).where(F.col("turn") <= CENTRES) \
             .select("key", F.col("id").alias("centre"), F.col("n_shingles").alias("n"))
         # Sets whose sizes are too far apart can't have enough in common.

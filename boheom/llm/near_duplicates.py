@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from boheom.llm.components import connected_components
 from boheom.llm.shingles import mix, shingle_sets
-from boheom.llm.storage import limit_batches, stored
+from boheom.llm.storage import limit_batches, small_side, stored
 
 BINS, BANDS, BAND_BINS = 128, 25, 5
 #: Documents of a bucket that the others are compared with in a round.
@@ -105,6 +105,9 @@ def confirm(pairs: DataFrame, shingles: DataFrame, least_common: int) -> DataFra
             out.append(100 * common >= least_common * (len(a) + len(b) - common))
         return pa.array(out, pa.bool_())
 
+    pairs = stored(pairs, "pairs")
+    ends = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "pair-ends")
+    shingles = shingles.join(small_side(ends), "id", "left_semi")
     of = lambda end: shingles.select(F.col("id").alias(end), F.col("shingles").alias(f"of_{end}"))
     return pairs.join(of("a"), "a").join(of("b"), "b").where(alike("of_a", "of_b")).select("a", "b")
 
@@ -121,8 +124,8 @@ def link_documents(docs: DataFrame, sketches: DataFrame, least_common: int = LEA
     # buckets, so such documents come first, and a group has about the same centres in all its buckets.
     company = F.sum("n").over(Window.partitionBy("id"))
     buckets = stored(buckets.join(shared, "key").withColumn("rank", -company).drop("n"), "buckets")
-    crowd = buckets.select("id").distinct()
-    shingles = stored(shingle_table(docs.join(crowd, "id", "left_semi").dropDuplicates(["id"])), "shingles")
+    crowd = stored(buckets.select("id").distinct(), "documents-in-buckets")
+    shingles = stored(shingle_table(docs.join(small_side(crowd), "id", "left_semi").dropDuplicates(["id"])), "shingles")
     links, members = None, None
     while True:
         turn = F.row_number().over(Window.partitionBy("key").orderBy("rank", F.xxhash64("id"), "id"))

@@ -216,6 +216,7 @@ def decode(ids: Column, tokenizer: str) -> Column:
     @arrow_udf("string")
     def texts(rows: pa.Array) -> pa.Array:
         codec = _codec(tokenizer)
-        return pa.array((codec.decode(row.as_py() or []) for row in rows), pa.string())
+        lists = (row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else [] for row in rows)
+        return pa.array(map(codec.decode, lists), pa.string())
 
     return texts(ids)

@@ -93,9 +93,13 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         known = np.log(np.maximum(elsewhere, 1)) - before
         return pa.array(times * np.where(elsewhere > 0, known, np.log(BACKOFF) + word - log_all))
 
-    pairs = document_pairs(own)
-    totals = pairs.groupBy("pair").agg(F.sum("n").alias("total"))
-    scored = pairs.join(totals, "pair").select("id", "n", log_score("pair", "n", F.col("total") - F.col("n")).alias("score"))
+    # Both sides of the join read the same columns and rows, so Spark exchanges the pairs once for the two.
+    pairs = document_pairs(own).where("id is not null and pair is not null").repartition("pair")
+    # A pair that only one document has occurs nowhere else and needs no entry.
+    totals = pairs.groupBy("pair").agg(F.sum("n").alias("total"), F.min("id").alias("first"), F.max("id").alias("last")) \
+        .where("first < last").select("pair", "total")
+    others = F.coalesce(F.col("total") - F.col("n"), F.lit(0))
+    scored = pairs.join(totals, "pair", "left").select("id", "n", log_score("pair", "n", others).alias("score"))
     sums = scored.groupBy("id").agg(F.sum("n").alias("n_words"), F.sum("score").alias("log_score"))
     return own.select("id").join(sums, "id", "left").select(
         F.col("id").alias(key), F.coalesce("n_words", F.lit(0)).cast("bigint").alias("n_words"),

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boheom.functions import dates as D
+from boheom.functions import text as X
 from boheom.operators.facts import union_all
 
 
@@ -52,6 +54,27 @@ def period_coverage(facts: dict[str, DataFrame]) -> DataFrame:
         F.coalesce("companies", F.lit(0)).cast("bigint").alias("companies"))
 
 
+def reporting_gaps(facts: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, company_name, gap_start, gap_end, months): months without a row of a
+    company that has rows in the table before and after them.
+
+    Names are compared in canonical form. Rows without a name or a real date are
+    ignored. Rows are folded to one per stored name and month first, so the window
+    sees only a company's months, however many rows it has.
+    """
+    day = D.key_to_date(F.col("date_key").cast("string"))
+    rows = union_all([df.select(F.lit(name).alias("table_name"), "company_name",
+                                (F.year(day) * 12 + F.month(day) - 1).alias("month")) for name, df in facts.items()])
+    stored = rows.where("company_name is not null and month is not null").distinct()
+    reported = stored.select("table_name", X.canonical_name(F.col("company_name")).alias("company_name"), "month") \
+        .where("company_name != ''").distinct()
+    before = F.lag("month").over(Window.partitionBy("table_name", "company_name").orderBy("month"))
+    period = lambda m: F.format_string("%04d%02d", F.floor(m / 12), m % 12 + 1)
+    return reported.withColumn("before", before).where("month - before > 1").select(
+        "table_name", "company_name", period(F.col("before") + 1).alias("gap_start"),
+        period(F.col("month") - 1).alias("gap_end"), (F.col("month") - F.col("before") - 1).alias("months"))
+
+
 def approx_companies(facts: dict[str, DataFrame], lg_k: int = 14) -> DataFrame:
     """(table_name, date_key, companies): estimated distinct companies per period.
 

@@ -88,6 +88,11 @@ def dataset_period_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return PR.period_coverage(read_facts(spark, source_dir))
 
 
+def company_reporting_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months in which a company is missing from a fact table though it reported before and after."""
+    return PR.reporting_gaps(read_facts(spark, source_dir))
+
+
 def approx_distinct_companies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct companies per fact table and date key (HLL sketch)."""
     return PR.approx_companies(read_facts(spark, source_dir))

@@ -26,3 +26,12 @@ def test_estimate_of_a_large_group(spark):
         (F.col("id") % 40000).cast("string").alias("company_name"))
     got = PR.approx_companies({"fact_life_general": names.drop("table_name")}).first().companies
     assert abs(got - 40000) <= 0.05 * 40000
+
+
+def test_gaps_between_reports(spark):
+    rows = [("A", "20231130"), ("A ", "20240201"), ("A", "20240229"), ("A", "20240630"), ("A", "20240431"), (None, "20240331"),
+            ("B", "20240131"), ("B", "20240229"), (" ", "20240131"), (" ", "20240630"), ("C", None), ("C", "20240131")]
+    facts = {"fact_life_kpi": spark.createDataFrame(rows, "company_name string, date_key string"),
+             "fact_life_general": spark.createDataFrame([("A", "20240331")], "company_name string, date_key string")}
+    assert sorted(map(tuple, PR.reporting_gaps(facts).collect())) == [
+        ("fact_life_kpi", "A", "202312", "202401", 2), ("fact_life_kpi", "A", "202403", "202405", 3)]

@@ -9,7 +9,9 @@ a band of bins meet in a bucket.
 In a bucket, documents are not paired with each other but with a few centres,
 so the number of pairs grows with the number of documents. Each pair is then
 checked on the full shingle sets. Documents that a bucket leaves unconnected
-are compared with further centres, until that finds no new link.
+are compared with further centres, until that finds hardly any new link. Those
+still unconnected then go through an exact join: two sets that have enough in
+common also share one of their rarest shingles (Chaudhuri et al., 2006).
 """
 
 from __future__ import annotations
@@ -29,6 +31,11 @@ from boheom.llm.storage import limit_batches, small_side, stored
 BINS, BANDS, BAND_BINS = 128, 25, 5
 #: Documents of a bucket that the others are compared with in a round.
 CENTRES = 4
+#: A round of centres that links fewer than one in so many documents is the last.
+WORTHWHILE = 100
+#: Entries of the table by which shingles are ordered from rare to frequent, as a power of two.
+#: Shingles that share an entry only change that order, not which links are found.
+ORDER_BITS = 20
 #: Hundredths of the shingles of two linked documents that they have in common, at least.
 LEAST_COMMON = 85
 
@@ -112,6 +119,65 @@ def confirm(pairs: DataFrame, shingles: DataFrame, least_common: int) -> DataFra
     return pairs.join(of("a"), "a").join(of("b"), "b").where(alike("of_a", "of_b")).select("a", "b")
 
 
+def shingle_frequencies(sets: DataFrame) -> np.ndarray:
+    """How many sets have a shingle of each table entry, counted once for each such shingle."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << ORDER_BITS, np.int64)
+        for batch in batches:
+            for data in batch["shingles"]:
+                np.add.at(counts, np.frombuffer(data.as_buffer(), np.uint64) >> np.uint64(64 - ORDER_BITS), 1)
+        entries = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(entries), pa.array(counts[entries])], ["entry", "n"])
+
+    found = sets.select("shingles").mapInArrow(count, "entry bigint, n bigint").groupBy("entry").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << ORDER_BITS, np.int64)
+    counts[found["entry"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def rarest_shingles(sets: DataFrame, least_common: int) -> DataFrame:
+    """The shingles of each set of which a set close to it has at least one, too.
+
+    ``size`` is the set's, and ``rest`` how many of its shingles are not rarer
+    than this one. Shingles of one set only are left out. ``sets`` has ``id``,
+    ``component`` and ``shingles``.
+    """
+    shared = sets.sparkSession.sparkContext.broadcast(shingle_frequencies(sets))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, chosen, rests, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for row, data in enumerate(batch["shingles"]):
+                own = np.frombuffer(data.as_buffer(), np.uint64)
+                often = shared.value[own >> np.uint64(64 - ORDER_BITS)]
+                first = np.lexsort((own, often))[:len(own) + least_common * len(own) // -100 + 1]
+                places = np.flatnonzero(often[first] > 1)
+                rows.append(np.full(len(places), row))
+                chosen.append(own[first[places]])
+                rests.append(len(own) - places)
+                sizes.append(np.full(len(places), len(own)))
+            rows = pa.array(np.concatenate(rows))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(chosen).view(np.int64)), batch["id"].take(rows), batch["component"].take(rows),
+                                              pa.array(np.concatenate(rests)), pa.array(np.concatenate(sizes))], ["shingle", "id", "component", "rest", "size"])
+
+    return sets.select("id", "component", "shingles").mapInArrow(choose, "shingle bigint, id bigint, component bigint, rest bigint, size bigint")
+
+
+def possible_pairs(sets: DataFrame, least_common: int) -> DataFrame:
+    """All pairs ``a``, ``b`` from different components that may have enough in common."""
+    rare = stored(rarest_shingles(sets, least_common), "rarest-shingles")
+    # Of two components, one isn't the shingle's largest. So the members of a large one are never tried with each other.
+    parts = rare.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = parts.groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("most"), F.count(F.lit(1)).alias("parts")) \
+        .where("parts > 1").select("shingle", F.col("most.component").alias("largest"))
+    others = rare.join(largest, "shingle").where("component != largest") \
+        .select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "component", "rest", "size")])
+    # At the rarest shingle of both, what follows it in either set bounds what they have in common.
+    enough = (100 + least_common) * F.least("rest", "other_rest") >= least_common * (F.col("size") + F.col("other_size"))
+    return rare.join(others, "shingle").where((F.col("component") != F.col("other_component")) & enough) \
+        .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
+
+
 def link_documents(docs: DataFrame, sketches: DataFrame, least_common: int = LEAST_COMMON) -> DataFrame:
     """Components (``id``, ``component``) of documents linked with another one.
 
@@ -126,6 +192,7 @@ def link_documents(docs: DataFrame, sketches: DataFrame, least_common: int = LEA
     buckets = stored(buckets.join(shared, "key").withColumn("rank", -company).drop("n"), "buckets")
     crowd = stored(buckets.select("id").distinct(), "documents-in-buckets")
     shingles = stored(shingle_table(docs.join(small_side(crowd), "id", "left_semi").dropDuplicates(["id"])), "shingles")
+    few = crowd.count() // WORTHWHILE
     links, members = None, None
     while True:
         turn = F.row_number().over(Window.partitionBy("key").orderBy("rank", F.xxhash64("id"), "id"))
@@ -139,20 +206,25 @@ def link_documents(docs: DataFrame, sketches: DataFrame, least_common: int = LEA
             apart = ~F.coalesce(F.col("of_a") == F.col("of_b"), F.lit(False))
             pairs = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where(apart).select("a", "b")
         found = stored(confirm(pairs, shingles, least_common), "confirmed")
-        if members is not None and found.isEmpty():
-            return members
-        links = found if links is None else links.unionAll(found)
-        members = connected_components(links)
+        n_found = found.count()
+        if members is None or n_found:
+            links = found if links is None else links.unionAll(found)
+            members = connected_components(links)
         # Centres have met their whole bucket and leave it. Buckets whose others are not all in one component go on,
         # with members of small components as the next centres: they meet all of a large one at once.
         sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("rank"))
         met = centres.select("key", F.col("centre").alias("id"))
-        left = buckets.drop("rank").join(met, ["key", "id"], "left_anti").join(members.join(sizes, "component"), "id", "left") \
+        left = buckets.drop("rank", "component").join(met, ["key", "id"], "left_anti").join(members.join(sizes, "component"), "id", "left") \
             .withColumns({"component": F.coalesce("component", "id"), "rank": F.coalesce("rank", F.lit(1))})
         open_keys = left.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
-        buckets = stored(left.join(open_keys, "key").drop("component"), "buckets")
+        buckets = stored(left.join(open_keys, "key"), "buckets")
         if buckets.isEmpty():
             return members
+        if n_found <= few:
+            break
+    apart = stored(buckets.select("id", "component").distinct(), "unconnected")
+    found = confirm(possible_pairs(shingles.join(small_side(apart), "id"), least_common), shingles, least_common)
+    return connected_components(links.unionAll(found))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", least_common: int = LEAST_COMMON) -> DataFrame:

@@ -61,6 +61,16 @@ def test_edits_that_are_close_to_their_original_only(spark):
     check(spark, [(i, text, None, "", "", "") for i, text in enumerate(texts)])
 
 
+def test_near_copies_among_pages_of_one_template(spark):
+    template, texts = sentence(9, 200), []
+    for page in range(300):  # pages share about 80 hundredths, and a few have a copy with 86
+        own = sentence(1000 + page, 24)
+        texts.append(f"{template} {own}")
+        if page % 12 == 0:
+            texts.append(f"{template} {' '.join(own.split()[:8])} {sentence(2000 + page, 16)}")
+    check(spark, [(i, text, None, "", "", "") for i, text in enumerate(texts)])
+
+
 def test_no_documents(spark):
     assert near_duplicates(frame(spark, [])).collect() == []
 

@@ -25,19 +25,36 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
     return language.identify(docs, language.fit(docs)).where("not rejected").select(COLUMNS)
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row, since ids may be repeated or missing."""
+    return stored(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "numbered")
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").select(COLUMNS)
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    Repeated rows are copies of each other. Different texts under one id are
+    different documents, and one without an id is kept if its group has no other.
+    """
+    docs = number_rows(docs)
+    groups = near_duplicates.near_duplicates(docs, key="row").select("row", "component_id", "n_shingles")
+    # Texts without words are in no group, so their rows are copies if they have the same id.
+    wordless = F.col("n_shingles") == 0
+    kept = docs.select("row", "doc_id").join(groups, "row") \
+        .groupBy(wordless, F.when(wordless & F.col("doc_id").isNotNull(), F.col("doc_id")).otherwise(F.col("component_id")),
+                 wordless & F.col("doc_id").isNull()) \
+        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("least")).select("least.row")
+    return docs.join(kept, "row", "left_semi").select(COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Cut passages that occur more than once. Documents of nothing else go."""
-    left = repeats.remove_repeats(docs, length=REPEATED_BYTES).where((F.octet_length("kept") > 0) | (F.size("removed") == 0))
+    docs = number_rows(docs)
+    left = repeats.remove_repeats(docs, key="row", length=REPEATED_BYTES).where((F.octet_length("kept") > 0) | (F.size("removed") == 0))
     text = F.try_validate_utf8(F.col("kept").cast("string"))
     # A cut may fall inside a character, whose other bytes then go as well.
     whole = F.coalesce(text, F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
-    return docs.drop("text", "n_chars").join(left.select("doc_id", whole.alias("text")), "doc_id") \
+    return docs.drop("text", "n_chars").join(left.select("row", whole.alias("text")), "row") \
         .withColumn("n_chars", F.char_length("text").cast("bigint")).select(COLUMNS)
 
 

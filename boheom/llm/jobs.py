@@ -66,7 +66,7 @@ def identify_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group all documents that are copies or near copies and mark the one of each group to keep."""
-    return near_duplicates.near_duplicates(read_table(spark, source_dir, "documents"))
+    return near_duplicates.near_duplicates(read_table(spark, source_dir, "documents"), least_common=85)
 
 
 def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:

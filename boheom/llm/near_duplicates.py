@@ -37,7 +37,7 @@ WORTHWHILE = 100
 #: Shingles that share an entry only change that order, not which links are found.
 ORDER_BITS = 20
 #: Hundredths of the shingles of two linked documents that they have in common, at least.
-LEAST_COMMON = 85
+LEAST_COMMON = 80
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:

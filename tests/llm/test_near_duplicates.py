@@ -30,7 +30,7 @@ def components(texts: dict) -> dict:
 
 
 def check(spark, rows):
-    found = by_key(near_duplicates(frame(spark, rows)))
+    found = by_key(near_duplicates(frame(spark, rows), least_common=85))
     texts = {row[0]: row[1] for row in rows}
     expected = components(texts)
     assert {key: row.component_id for key, row in found.items()} == expected

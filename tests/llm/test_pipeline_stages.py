@@ -20,3 +20,9 @@ def test_repeated_and_missing_ids_keep_one_clean_text(spark):
             (None, shared), (4, shared)]
     expected = [(1, long), (2, short), (3, other), (3, sentence(25, 90)), (None, nameless), (4, shared)]
     assert deduplicated(spark, rows) == sorted(expected, key=str)
+
+
+def test_one_of_two_texts_with_82_hundredths_in_common_stays_whole(spark):
+    words = sentence(26, 204).split()  # 200 shingles, of which an edit changes the last 20
+    edited = [*words[:184], *sentence(27, 20).split()]
+    assert deduplicated(spark, [(1, " ".join(words)), (2, " ".join(edited))]) == [(1, " ".join(words))]

@@ -85,8 +85,9 @@ def insurance_type_dimension(facts: dict[str, DataFrame]) -> DataFrame:
     """Distinct insurance type names with their category, from the company facts.
 
     Types are the life contract types and the non-life lines of business;
-    the category names the sector and the kind of figure. Names over the
-    100-character column limit, blank or NULL are left out.
+    the category names the sector and the kind of figure. Blank and NULL names
+    are left out. Names over the 100-character column limit can't be stored: they
+    have no ``type_id``, and ``violation`` is 'length' as in the constraint report.
     """
     sources = [
         ("fact_life_business", "contract_type_name", f"{C.LIFE}_신계약"),  # life new-contract types
@@ -95,7 +96,9 @@ def insurance_type_dimension(facts: dict[str, DataFrame]) -> DataFrame:
     limit = C.TABLES["dim_insurance_type"].column("type_name").limit
     parts = [facts[t].select(F.col(col).alias("type_name"), F.lit(cat).alias("type_category"))
              for t, col, cat in sources if t in facts]
-    types = union_all(parts).where(F.col("type_name").isNotNull() & (F.trim("type_name") != "")
-                                   & (F.char_length(F.rtrim("type_name")) <= limit)).distinct()
-    return dense_ids(types, ["type_category", "type_name"], 1, name="type_id") \
-        .select("type_id", "type_name", "type_category")
+    types = union_all(parts).where(F.col("type_name").isNotNull() & (F.trim("type_name") != "")).distinct()
+    fits = F.char_length(F.rtrim("type_name")) <= limit
+    stored = dense_ids(types.where(fits), ["type_category", "type_name"], 1, name="type_id") \
+        .select("type_id", "type_name", "type_category", F.lit(None).cast("string").alias("violation"))
+    return stored.unionByName(types.where(~fits).select(
+        F.lit(None).cast("bigint").alias("type_id"), "type_name", "type_category", F.lit("length").alias("violation")))

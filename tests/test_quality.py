@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from boheom import catalog as C
+from boheom.operators import dimensions as DIM
 from boheom.operators import mart as M
 from boheom.operators import quality as Q
 
@@ -87,3 +88,10 @@ def test_mart_multiplies_rows_for_a_name_in_both_sectors(spark):
     only_staff = {"fact_life_general": facts["fact_life_general"],
                   **{t: spark.createDataFrame([], facts[t].schema) for t in facts if t != "fact_life_general"}}
     assert [tuple(r) for r in M.monthly_summary(only_staff).collect()] == [(*k, "생명", 36, 0, 0)]
+
+
+def test_insurance_types_that_do_not_fit_are_reported(spark):
+    names = ["a" * 100 + "  ", "b" * 101, "c" * 200, "c" * 200, " ", None]
+    facts = {"fact_life_business": spark.createDataFrame([(n,) for n in names], "contract_type_name string")}
+    got = {(r.type_id, r.type_name, r.violation) for r in DIM.insurance_type_dimension(facts).collect()}
+    assert got == {(1, names[0], None), (None, "b" * 101, "length"), (None, "c" * 200, "length")}

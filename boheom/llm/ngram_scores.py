@@ -5,10 +5,9 @@ after another one scores the pair's count over the first word's count, or, if
 no other document has the pair, 0.4 times the word's own share of all words.
 
 Counts of pairs are a table, spread by hash and joined with each document's
-pairs. Counts of words are needed with every pair, so they are kept by hash in a
-table of fixed size that each task can hold. Words that share an entry share
-their count, which matters for rare ones only. A pair's key contains the two
-entries' numbers.
+pairs. Counts of words are a table as well. Its frequent words are so few that
+each task can hold them; the others' counts are joined. Each pair needs the count
+of one word only: of the first if the pair is known, else of the second.
 """
 
 from __future__ import annotations
@@ -21,53 +20,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boheom.llm.shingles import mix, word_groups
-from boheom.llm.storage import limit_batches
+from boheom.llm.storage import limit_batches, stored
 
-#: Entries of the table of word counts, as a power of two; two numbers and 20 bits of the pair's hash make its key.
-WORD_BITS = 22
+#: A word is frequent if it is at least one in so many of all words, so there are no more frequent words than this.
+FREQUENT_SHARE = 1 << 21
 BACKOFF = 0.4
 _START = np.uint64(0x5851F42D4C957F2D)  # stands before a document's first word
+_RARE = np.uint64(1 << 63)  # marks the hash of a word that isn't frequent
 
 
-def _pair_keys(words: np.ndarray) -> np.ndarray:
-    """Keys of each word with the word before it."""
-    before = np.append(_START, words[:-1])
-    entry = lambda w: w >> np.uint64(64 - WORD_BITS)
-    rest = mix(before * np.uint64(3) + words) >> np.uint64(2 * WORD_BITS)
-    return ((entry(before) << np.uint64(64 - WORD_BITS)) | (entry(words) << np.uint64(64 - 2 * WORD_BITS)) | rest).view(np.int64)
+def word_codes(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """The place of each word in the sorted hashes ``frequent``, or a negative number from its own hash."""
+    if not len(frequent):
+        return (words | _RARE).view(np.int64)
+    place = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
+    return np.where(frequent[place] == words, place, (words | _RARE).view(np.int64))
 
 
-def document_pairs(docs: DataFrame) -> DataFrame:
-    """``id``, ``pair`` and ``n``: how often each pair is in each document."""
+def document_pairs(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``id``, ``before``, ``word`` (codes of two words) and ``n``: how often each pair is in each document."""
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, at = batch["id"].to_numpy(), 0
             for words, bounds in word_groups(batch["text"].to_pylist()):
-                found = [np.unique(_pair_keys(words[a:b]), return_counts=True) for a, b in zip(bounds, bounds[1:]) if b > a]
-                owners = [i for i, a, b in zip(ids[at:], bounds, bounds[1:]) if b > a]
+                owners, firsts, times = [], [], []
+                before = np.append(_START, words[:-1])
+                before[[a for a, b in zip(bounds, bounds[1:]) if b > a]] = _START
+                pairs = mix(before * np.uint64(3) + words)
+                for i, a, b in zip(ids[at:], bounds, bounds[1:]):
+                    if b > a:
+                        _, first, n = np.unique(pairs[a:b], return_index=True, return_counts=True)
+                        owners.append(np.full(len(n), i))
+                        firsts.append(first + a)
+                        times.append(n)
                 at += len(bounds) - 1
-                if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.repeat(owners, [len(p) for p, _ in found])), pa.array(np.concatenate([p for p, _ in found])),
-                                                      pa.array(np.concatenate([n for _, n in found]).astype(np.int32))], ["id", "pair", "n"])
+                if owners:
+                    first = np.concatenate(firsts)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(owners)), pa.array(word_codes(before[first], shared.value)),
+                                                      pa.array(word_codes(words[first], shared.value)), pa.array(np.concatenate(times).astype(np.int32))],
+                                                     ["id", "before", "word", "n"])
 
-    return docs.select("id", "text").mapInArrow(count, "id bigint, pair bigint, n int")
+    return docs.select("id", "text").mapInArrow(count, "id bigint, before bigint, word bigint, n int")
 
 
-def word_counts(docs: DataFrame) -> np.ndarray:
-    """How often the words of each table entry occur, and document starts with them."""
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``word`` (its hash) and ``n``: how often each word occurs, and document starts with them."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << WORD_BITS, np.int64)
         for batch in batches:
             for words, bounds in word_groups(batch["text"].to_pylist()):
-                counts += np.bincount((words >> np.uint64(64 - WORD_BITS)).astype(np.int64), minlength=len(counts))
-                counts[_START >> np.uint64(64 - WORD_BITS)] += np.count_nonzero(np.diff(bounds))
-        entries = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(entries), pa.array(counts[entries])], ["entry", "n"])
+                found, n = np.unique(np.append(words, np.full(np.count_nonzero(np.diff(bounds)), _START)), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["word", "n"])
 
-    found = docs.select("text").mapInArrow(count, "entry bigint, n bigint").groupBy("entry").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(1 << WORD_BITS, np.int64)
-    counts[found["entry"].to_numpy()] = found["n"].to_numpy()
-    return counts
+    return docs.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -80,27 +86,40 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     limit_batches(docs.sparkSession)
     own = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where(F.col("id").isNotNull())
-    counts = word_counts(own)
-    log_counts = np.log(np.maximum(counts, 1)).astype(np.float32)
-    log_all = float(np.log(max(1, counts.sum())))
-    shared = docs.sparkSession.sparkContext.broadcast(log_counts)  # 4 bytes for each entry
+    counts = stored(word_counts(own), "word-counts")
+    n_all = counts.agg(F.sum("n")).first()[0] or 1
+    often = F.col("n") * FREQUENT_SHARE >= n_all
+    found = counts.where(often).toArrow()
+    hashes = found["word"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    shared = docs.sparkSession.sparkContext.broadcast(np.log(found["n"].to_numpy()[order]))
 
     @F.arrow_udf("double")
-    def log_score(pairs: pa.Array, n: pa.Array, others: pa.Array) -> pa.Array:
-        pair, times, elsewhere = pairs.to_numpy().view(np.uint64), n.to_numpy(), others.to_numpy()
-        before = shared.value[pair >> np.uint64(64 - WORD_BITS)]
-        word = shared.value[(pair >> np.uint64(64 - 2 * WORD_BITS)) & np.uint64((1 << WORD_BITS) - 1)]
-        known = np.log(np.maximum(elsewhere, 1)) - before
-        return pa.array(times * np.where(elsewhere > 0, known, np.log(BACKOFF) + word - log_all))
+    def log_count(words: pa.Array) -> pa.Array:
+        code = words.to_numpy()
+        out = np.zeros(len(code))
+        out[code >= 0] = shared.value[code[code >= 0]]
+        return pa.array(out)
 
     # Both sides of the join read the same columns and rows, so Spark exchanges the pairs once for the two.
-    pairs = document_pairs(own).where("id is not null and pair is not null").repartition("pair")
+    pair = ["before", "word"]
+    pairs = document_pairs(own, hashes[order]).where("id is not null and before is not null and word is not null").repartition(*pair)
     # A pair that only one document has occurs nowhere else and needs no entry.
-    totals = pairs.groupBy("pair").agg(F.sum("n").alias("total"), F.min("id").alias("first"), F.max("id").alias("last")) \
-        .where("first < last").select("pair", "total")
+    totals = pairs.groupBy(*pair).agg(F.sum("n").alias("total"), F.min("id").alias("first"), F.max("id").alias("last")) \
+        .where("first < last").select(*pair, "total")
     others = F.coalesce(F.col("total") - F.col("n"), F.lit(0))
-    scored = pairs.join(totals, "pair", "left").select("id", "n", log_score("pair", "n", others).alias("score"))
-    sums = scored.groupBy("id").agg(F.sum("n").alias("n_words"), F.sum("score").alias("log_score"))
+    known = others > 0
+    scored = pairs.join(totals, pair, "left").select(
+        "id", "n", F.when(known, F.col("before")).otherwise(F.col("word")).alias("needed"), F.when(known, -F.col("n")).otherwise(F.col("n")).alias("times"),
+        (F.col("n") * F.when(known, F.log(others)).otherwise(F.lit(float(np.log(BACKOFF / n_all))))).alias("part"))
+    # Codes of rare words are negative. The other rows of a document become one, under a number that no rare word has.
+    rare = F.when(F.col("needed") < 0, F.col("needed")).otherwise(F.col("id").bitwiseAND(F.lit((1 << 63) - 1)))
+    parts = scored.withColumns({"part": F.col("part") + F.col("times") * log_count("needed"), "rare": rare}) \
+        .groupBy("id", "rare").agg(F.sum("n").alias("n"), F.sum("part").alias("part"), F.sum("times").alias("times"))
+    # Two hashes may differ in the marked bit only; their words then count as one.
+    rare_counts = counts.where(~often).groupBy(F.col("word").bitwiseOR(F.lit(-1 << 63)).alias("rare")).agg(F.sum("n").alias("count"))
+    score = F.col("part") + F.when(F.col("count").isNotNull(), F.col("times") * F.log("count")).otherwise(0.0)
+    sums = parts.join(rare_counts, "rare", "left").groupBy("id").agg(F.sum("n").alias("n_words"), F.sum(score).alias("log_score"))
     return own.select("id").join(sums, "id", "left").select(
         F.col("id").alias(key), F.coalesce("n_words", F.lit(0)).cast("bigint").alias("n_words"),
         F.coalesce("log_score", F.lit(0.0)).alias("log_score"), (F.col("log_score") / F.col("n_words")).alias("mean_log_score"))

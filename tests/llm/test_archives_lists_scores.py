@@ -59,7 +59,9 @@ def test_captures_are_judged_by_the_entries_of_their_day(spark):
     assert all(row.lists == [] for row in found.values() if not row.blocked) and len(found) == len(captures)
 
 
-def test_scores_of_odd_documents(spark):
+@pytest.mark.parametrize("share", [ngram_scores.FREQUENT_SHARE, 50, 1])
+def test_scores_of_odd_documents(spark, monkeypatch, share):
+    monkeypatch.setattr(ngram_scores, "FREQUENT_SHARE", share)  # with 1, no word is frequent
     words = {row[0]: (row[1] or "").encode().lower().split() for row in documents()}
     single = Counter(w for own in words.values() for w in own) + Counter({None: sum(bool(own) for own in words.values())})
     pairs = {key: Counter(zip([None, *own], own)) for key, own in words.items()}
@@ -69,7 +71,6 @@ def test_scores_of_odd_documents(spark):
         expected = sum(n * (math.log((total[p] - n) / single[p[0]]) if total[p] > n else math.log(0.4 * single[p[1]] / sum(single.values())))
                        for p, n in own.items())
         assert found[key].n_words == len(words[key])
-        # Words may share an entry of the count table, so rare ones can score a little higher.
-        assert found[key].log_score == pytest.approx(expected, rel=0.01, abs=1e-4)
+        assert found[key].log_score == pytest.approx(expected, rel=1e-9, abs=1e-9)
         assert (found[key].mean_log_score is None) == (not words[key])
     assert ngram_scores.score_documents(frame(spark, [])).collect() == []

@@ -143,17 +143,25 @@ def train(texts: list[str], labels: list[str], epochs: int = 40, rate: float = 2
     return LanguageModel(languages, (vectors @ weights * sharpness).astype(np.float32), bias * sharpness, level)
 
 
+def draw_sample(labelled: DataFrame, text: str = "text", lang: str = "lang", rows: int = SAMPLE_ROWS) -> DataFrame:
+    """At most ``rows`` different labelled texts (``t``, ``l``), dealt evenly among the languages and drawn by hash."""
+    usable = labelled.select(F.col(text).alias("t"), F.col(lang).alias("l"), F.xxhash64(text).alias("hash")) \
+        .where("l is not null").where(F.col("t").rlike(r"\p{L}"))
+    # One language may have most texts. Each is drawn in parts small enough that only texts drawn by some task leave it.
+    parts = -(-rows // EARLY_ROWS)
+    turn = F.row_number().over(Window.partitionBy("l", F.pmod("hash", F.lit(parts))).orderBy("hash"))
+    # A text may have thousands of copies, so hashes are drawn, each once, and then their texts.
+    drawn = usable.select("l", "hash").distinct().withColumn("turn", turn).where(F.col("turn") <= -(-rows // parts)).orderBy("turn", "l", "hash").limit(rows)
+    return usable.join(F.broadcast(drawn), ["l", "hash"]).distinct().orderBy("turn", "l", "hash", "t").limit(rows).select("t", "l")
+
+
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Train on at most ``rows`` labelled texts, dealt evenly among the languages and drawn by hash.
+    """Train on a sample of at most ``rows`` different labelled texts.
 
     Rows without a language or a letter don't count. Without any other, the
     model knows no language. Training runs in one task, which sees only the sample.
     """
-    usable = labelled.select(F.col(text).alias("t"), F.col(lang).alias("l")).where("l is not null").where(F.col("t").rlike(r"\p{L}"))
-    # One language may have most texts. Each is drawn in parts small enough that only texts drawn by some task leave it.
-    parts = -(-rows // EARLY_ROWS)
-    turn = F.row_number().over(Window.partitionBy("l", F.pmod(F.xxhash64("t"), F.lit(parts))).orderBy(F.xxhash64("t"), "t"))
-    sample = usable.withColumn("turn", turn).where(F.col("turn") <= -(-rows // parts)).orderBy("turn", "l", F.xxhash64("t")).limit(rows)
+    sample = draw_sample(labelled, text, lang, rows)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = [row for batch in batches for row in zip(batch["t"].to_pylist(), batch["l"].to_pylist())]
@@ -161,7 +169,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", rows: int =
         yield pa.RecordBatch.from_pydict({"languages": pa.array([model.languages], pa.list_(pa.string())), "scores": [model.scores.tobytes()],
                                           "bias": pa.array([model.bias.tolist()], pa.list_(pa.float64())), "level": [model.unsure_below]})
 
-    fitted = sample.select("t", "l").coalesce(1).mapInArrow(learn, "languages array<string>, scores binary, bias array<double>, level double").first()
+    fitted = sample.coalesce(1).mapInArrow(learn, "languages array<string>, scores binary, bias array<double>, level double").first()
     if fitted is None:  # no row, so no task had anything to learn from
         return train([], [])
     scores = np.frombuffer(fitted.scores, np.float32).reshape(BUCKETS, len(fitted.languages))

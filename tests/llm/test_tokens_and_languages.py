@@ -82,3 +82,10 @@ def test_without_labels_nothing_is_known(spark):
     found = by_key(language.identify(frame(spark, rows), language.fit(frame(spark, rows))))
     assert {key: row.lang_pred for key, row in found.items()} == {1: "und", 2: "und"}
     assert language.identify(frame(spark, []), language.fit(frame(spark, []))).collect() == []
+
+
+def test_copies_of_a_text_are_drawn_once(spark):
+    texts = [sentence(seed, 5) for seed in range(30)]
+    rows = [(text, "xx") for text in texts for _ in range(20)] + [(texts[0], "yy")]
+    drawn = language.draw_sample(spark.createDataFrame(rows, "text string, lang string"), rows=25).collect()
+    assert len(drawn) == len(set(drawn)) == 25

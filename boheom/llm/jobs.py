@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boheom.llm import bpe, decontamination, fingerprints, language, near_duplicates, ngram_scores, repeats, sharding, warc
+from boheom.llm import (bpe, decontamination, fingerprints, language, near_duplicates, near_vectors, ngram_scores, repeats, sharding,
+                        target_sampling, warc)
 from boheom.llm.storage import limit_batches
 from boheom.sources.landed import read_table
 
@@ -80,3 +81,13 @@ def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def score_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every document by how usual its word pairs are in the other documents."""
     return ngram_scores.score_documents(read_table(spark, source_dir, "documents"))
+
+
+def link_near_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Link all embeddings that point almost the same way and share a label, and mark the one of each group to keep."""
+    return near_vectors.near_vectors(read_table(spark, source_dir, "embeddings"))
+
+
+def resample_towards_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weigh all documents by how much they look like the benchmark and draw a quarter of them."""
+    return target_sampling.resample(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))

@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 def parse(text: Column) -> Column:
     """VARIANT of a JSON text, NULL when the text is not valid JSON.
 
-    The parser stops after the first complete value. Inside an array and an
-    object, text that follows the value is met and makes the whole invalid.
+    The parser stops after the first complete value. So the text must be the only
+    element of an array and also the only field of an object: what could follow a
+    value in one of them is invalid in the other.
     """
-    return get(F.try_parse_json(F.concat(F.lit('[{"v":'), text, F.lit("}]"))), "$[0].v")
+    alone = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))) == F.array(F.lit("v"))
+    element = get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    return F.when(alone & (F.size(element) == 1), F.get(element, F.lit(0)))
 
 
 def get(v: Column, path: str, type_: str | None = None) -> Column:

@@ -74,6 +74,10 @@ def _without_exponent(number: Column) -> Column:
                         part(r"\.([0-9]*)").alias("fraction"), part("[eE]([+-]?[0-9]+)$").alias("power")), moved)
 
 
+#: Most numbers need no rule: whole ones that surely fit, with commas or not, and ratios of up to four places.
+PLAIN_INTEGER, PLAIN_RATIO = r"^[+-]?[0-9][0-9,]{0,17}$", r"^[+-]?[0-9]{1,6}([.][0-9]{1,4})?$"
+
+
 def _wide_decimal(text: Column) -> Column:
     """DECIMAL(38,18) of a numeric text after dropping commas and blanks, or NULL.
 
@@ -95,6 +99,7 @@ def clean_int_text(kind: Column, text: Column) -> Column:
     return (
         F.when(kind == "blank", F.struct(F.lit(0).cast("bigint").alias("value"), F.lit(True).alias("ok")))
         .when(kind == "invalid", F.struct(F.lit(None).cast("bigint").alias("value"), F.lit(False).alias("ok")))
+        .when(text.rlike(PLAIN_INTEGER), F.struct(F.translate(text, ",", "").cast("bigint").alias("value"), F.lit(True).alias("ok")))
         .otherwise(let(_wide_decimal(text).try_cast("bigint"),
                        lambda x: F.struct(x.alias("value"), x.isNotNull().alias("ok"))))
     )
@@ -105,6 +110,7 @@ def clean_ratio_text(kind: Column, text: Column) -> Column:
     return (
         F.when(kind == "blank", F.struct(F.lit(0).cast("decimal(10,4)").alias("value"), F.lit(True).alias("ok")))
         .when(kind == "invalid", F.struct(F.lit(None).cast("decimal(10,4)").alias("value"), F.lit(False).alias("ok")))
+        .when(text.rlike(PLAIN_RATIO), F.struct(text.cast("decimal(10,4)").alias("value"), F.lit(True).alias("ok")))
         .otherwise(let(F.round(_wide_decimal(text), 4).try_cast("decimal(10,4)"),
                        lambda x: F.struct(x.alias("value"), x.isNotNull().alias("ok"))))
     )

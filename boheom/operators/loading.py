@@ -11,6 +11,7 @@ over rows (only over effective requests, one per dataset and period).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,16 +41,34 @@ def field_value(spec_field: C.Field, item: Column) -> Column:
     raise ValueError(f"unknown field kind {kind}")
 
 
-def map_items(items: DataFrame, spec: C.DatasetSpec) -> DataFrame:
-    """Fact columns of a dataset's items, keeping page_id, item_pos and period."""
-    table = C.TABLES[spec.table]
-    targets = {f.target: f for f in spec.fields}
-    cols = []
-    for c in table.columns:
-        if c.name in targets:
-            cols.append(field_value(targets[c.name], F.col("item")).cast(c.dtype).alias(c.name))
-    return items.select("page_id", "item_pos", "request_id", "bas_ym",
-                        D.month_end_key(F.col("bas_ym")).alias("date_key"), *cols)
+_CONVERT = {C.INT: N.clean_int, C.RATIO: N.clean_ratio}
+
+
+def typed_pages(pages: DataFrame, datasets: dict[str, C.DatasetSpec] = C.DATASETS) -> DataFrame:
+    """``page_facts`` of each landed page, and its items as typed rows in a column named like the fact table.
+
+    Whatever a load, a comparison or a history needs of a page is in here, so a
+    payload is parsed once. A page fills the column of its own dataset only.
+    """
+    def numbers(spec: C.DatasetSpec) -> list[C.Field]:
+        return [f for f in spec.fields if f.kind in _CONVERT]
+
+    def convert(spec: C.DatasetSpec) -> Column:
+        return F.transform("item_arr", lambda item: F.struct(*[
+            (_CONVERT[f.kind](J.get(item, f"$.{f.source}")) if f in numbers(spec) else field_value(f, item)).alias(f.target) for f in spec.fields]))
+
+    def fails(spec: C.DatasetSpec) -> Column:
+        some = F.exists(spec.table, lambda row: ~reduce(Column.__and__, [row[f.target]["ok"] for f in numbers(spec)]))
+        return F.coalesce(some, F.lit(False))
+
+    def value(spec: C.DatasetSpec) -> Column:
+        return F.transform(spec.table, lambda row: F.struct(*[
+            (row[f.target]["value"] if f in numbers(spec) else row[f.target]).alias(f.target) for f in spec.fields]))
+
+    specs, tables = datasets.values(), [spec.table for spec in datasets.values()]
+    p = P.parsed_pages(pages, datasets).withColumns({s.table: F.when(F.col("dataset") == s.operation, convert(s)) for s in specs})
+    p = p.withColumns({"bad_value": reduce(Column.__or__, [fails(s) for s in specs if numbers(s)]), **{s.table: value(s) for s in specs}})
+    return P.with_problem(p, *tables)
 
 
 def request_offsets(walk: DataFrame) -> DataFrame:
@@ -96,26 +115,28 @@ def chosen_pages(walk: DataFrame, starts: DataFrame | None) -> DataFrame:
                         (base + F.col("request_offset") + F.col("page_offset")).alias("first_id"))
 
 
-def fact_rows(pages: DataFrame, spec: C.DatasetSpec, walk: DataFrame,
+def kept_rows(typed: DataFrame, spec: C.DatasetSpec, kept: DataFrame) -> DataFrame:
+    """The rows of a dataset on the ``kept`` pages (``page_id`` and columns to carry along): those, ``item_pos``, ``date_key`` and the fact columns."""
+    own = typed.where(F.col("dataset") == spec.operation).select("page_id", "bas_ym", spec.table)
+    carried = [c for c in kept.columns if c not in own.columns]
+    rows = own.join(kept.select("page_id", *carried), "page_id") \
+        .select("page_id", "bas_ym", *carried, F.posexplode(spec.table).alias("item_pos", "row"))
+    return rows.select("page_id", "bas_ym", *carried, "item_pos", D.month_end_key(F.col("bas_ym")).alias("date_key"), "row.*")
+
+
+def fact_rows(typed: DataFrame, spec: C.DatasetSpec, walk: DataFrame,
               starts: DataFrame | None = None, run_ts: dt.datetime | None = None) -> DataFrame:
     """Rows a load writes for one dataset: every kept item of each effective request.
 
-    Returns the fact table's columns plus ``page_id``, ``item_pos`` and
-    ``bas_ym`` (the loaded period) for bookkeeping.
+    ``typed`` has the pages of ``typed_pages``. Returns the fact table's columns
+    plus ``page_id``, ``item_pos`` and ``bas_ym`` (the loaded period).
     """
-    table = C.TABLES[spec.table]
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
-    own_walk = walk.where(F.col("dataset") == spec.operation)
-    # One request per period is loaded, whatever the number of refetches; only its pages are parsed.
-    used = F.broadcast(request_offsets(own_walk).select("request_id"))
-    ds_pages = pages.where(F.col("dataset") == spec.operation).join(used, "request_id", "left_semi")
-    chosen = chosen_pages(own_walk, starts)
-    rows = P.items_of(ds_pages, chosen.select("page_id", "first_id"),
-                      project=lambda items: map_items(items, spec),
-                      datasets={spec.operation: spec})
-    rows = rows.withColumn("id", (F.col("first_id") + F.col("item_pos")).cast("bigint")) \
+    chosen = chosen_pages(walk.where(F.col("dataset") == spec.operation), starts)
+    rows = kept_rows(typed, spec, chosen.select("page_id", "first_id")) \
+        .withColumn("id", (F.col("first_id") + F.col("item_pos")).cast("bigint")) \
         .withColumn("created_at", F.lit(run_ts).cast("timestamp_ntz"))
-    return rows.select(*table.column_names, "page_id", "item_pos", "bas_ym")
+    return rows.select(*C.TABLES[spec.table].column_names, "page_id", "item_pos", "bas_ym")
 
 
 def surrogate_ids(pages: DataFrame, walk: DataFrame, starts: DataFrame) -> DataFrame:

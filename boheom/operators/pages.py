@@ -44,7 +44,7 @@ def title_lookup(datasets: dict[str, C.DatasetSpec] | None = None) -> Column:
     return F.create_map(*pairs)
 
 
-def _by_dataset(fn, datasets: dict[str, C.DatasetSpec], default: Column) -> Column:
+def by_dataset(fn, datasets: dict[str, C.DatasetSpec], default: Column) -> Column:
     """CASE dataset WHEN op THEN fn(spec) ... — one branch per dataset."""
     expr = None
     for op, spec in datasets.items():
@@ -141,18 +141,20 @@ def page_facts(pages: DataFrame, datasets: dict[str, C.DatasetSpec] | None = Non
     # The item check is computed once into its own column: Spark does not
     # merge repeated lambda expressions, and ``problem`` reads it again.
     p = parsed_pages(pages, datasets).withColumn("bad_value", _bad_value_any(datasets))
-    p = p.select(*PAGE_COLUMNS, "doc_ok", "ok", "result_code", "table_count", "table_index",
-                 "available_titles", "total_count", "items_state", F.size("item_arr").alias("item_count"),
-                 "bad_value")
+    return with_problem(p)
+
+
+def with_problem(parsed: DataFrame, *extra: str) -> DataFrame:
+    """The page-level columns of parsed pages with their first ``problem``, and ``extra`` ones."""
+    p = parsed.select(*PAGE_COLUMNS, "doc_ok", "ok", "result_code", "table_count", "table_index",
+                      "available_titles", "total_count", "items_state", F.size("item_arr").alias("item_count"),
+                      "bad_value", *extra)
     problem = (F.when(~F.col("doc_ok"), F.lit(BAD_JSON))
                .when(~F.col("ok"), F.lit(NO_BODY))
                .when(F.col("table_index").isNull(), F.lit(NO_TITLE))
                .when(F.col("items_state") == "bad", F.lit(BAD_ITEMS))
                .when(F.col("bad_value"), F.lit(BAD_VALUE)))
-    return p.select(
-        *PAGE_COLUMNS, "ok", "result_code", "table_count", "table_index", "available_titles",
-        "total_count", "items_state", "item_count", "bad_value", problem.alias("problem"),
-    )
+    return p.select(*[c for c in p.columns if c != "doc_ok" and c not in extra], problem.alias("problem"), *extra)
 
 
 def page_items(pages: DataFrame, datasets: dict[str, C.DatasetSpec] | None = None) -> DataFrame:

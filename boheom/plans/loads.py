@@ -1,21 +1,18 @@
-"""Loads of landed pages into the fact tables, as lazy plans.
+"""Reports and ids of loads, and figures straight from landed pages, as lazy plans.
 
-``load_<table>`` returns exactly the rows a load writes for every landed
-period of one dataset; ``load_report`` says per (dataset, period) what a
-load does. Writing them (replacing each loaded period as a whole) is the job
-in ``boheom.plans.warehouse``.
+``load_report`` says per (dataset, period) what a load does. Writing the rows is the
+job of ``boheom.plans.warehouse``.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boheom import catalog as C
 from boheom.operators import loading as L
 from boheom.operators import pages as P
+from boheom.session import cut_lineage
 from boheom.sources.landed import read_pages, read_table
 
 LOADED, KEPT_OLD = "loaded", "kept_old"
@@ -43,99 +40,6 @@ def load_report(walk: DataFrame, datasets: tuple[str, ...] | None = None) -> Dat
     return out
 
 
-def _rows(spark: SparkSession, source_dir: str, operation: str,
-          run_ts: dt.datetime | None = None) -> DataFrame:
-    pages = read_pages(spark, source_dir)
-    spec = C.DATASETS[operation]
-    walk = P.materialized_walk(pages.where(F.col("dataset") == operation), {operation: spec})
-    starts = L.id_starts(spark, {spec.table: read_table(spark, source_dir, spec.table)}
-                         if spec.table in C.COMPANY_FACTS else {})
-    rows = L.fact_rows(pages, spec, walk, starts, run_ts)
-    return rows.select(*C.TABLES[spec.table].column_names)
-
-
-def load_auto_contract(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Auto insurance subscriptions (getContractInfo) for every landed period."""
-    return _rows(spark, source_dir, "getContractInfo")
-
-
-def load_auto_loss(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Auto insurance losses (getLosCircumstance) for every landed period."""
-    return _rows(spark, source_dir, "getLosCircumstance")
-
-
-def load_auto_victim(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Traffic accident victims (getVictimInfo) for every landed period."""
-    return _rows(spark, source_dir, "getVictimInfo")
-
-
-def load_life_general(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Life insurers' staff and agents (getLifeInsuCompGeneInfo)."""
-    return _rows(spark, source_dir, "getLifeInsuCompGeneInfo")
-
-
-def load_life_finance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Life insurers' balance-sheet asset accounts (getLifeInsuCompFinaInfo)."""
-    return _rows(spark, source_dir, "getLifeInsuCompFinaInfo")
-
-
-def load_life_business(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Life insurers' new contracts by contract type (getLifeInsuCompMajoBusiActi)."""
-    return _rows(spark, source_dir, "getLifeInsuCompMajoBusiActi")
-
-
-def load_life_kpi(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Life insurers' capital adequacy indicators (getLifeInsuCompKeyManaIndi)."""
-    return _rows(spark, source_dir, "getLifeInsuCompKeyManaIndi")
-
-
-def load_nonlife_general(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Non-life insurers' staff and agents (getNonlInsuCompGeneInfo)."""
-    return _rows(spark, source_dir, "getNonlInsuCompGeneInfo")
-
-
-def load_nonlife_finance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Non-life insurers' balance-sheet asset accounts (getNonlInsuCompFinaInfo)."""
-    return _rows(spark, source_dir, "getNonlInsuCompFinaInfo")
-
-
-def load_nonlife_business(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Non-life insurers' loss-ratio figures by line of business (getNonlInsuCompMajoBusiActi)."""
-    return _rows(spark, source_dir, "getNonlInsuCompMajoBusiActi")
-
-
-def load_nonlife_kpi(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Non-life insurers' capital adequacy indicators (getNonlInsuCompKeyManaIndi)."""
-    return _rows(spark, source_dir, "getNonlInsuCompKeyManaIndi")
-
-
-def _report(spark: SparkSession, source_dir: str, datasets=None) -> DataFrame:
-    pages = read_pages(spark, source_dir)
-    if datasets is not None:
-        pages = pages.where(F.col("dataset").isin(list(datasets)))
-    return load_report(P.materialized_walk(pages), datasets)
-
-
-def load_all_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What a backfill of all eleven datasets loads per landed period."""
-    return _report(spark, source_dir)
-
-
-def load_auto_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per-period outcome of the auto insurance loads."""
-    return _report(spark, source_dir, C.AUTO_DATASETS)
-
-
-def load_life_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per-period outcome of the life insurer loads."""
-    return _report(spark, source_dir, C.LIFE_DATASETS)
-
-
-def load_nonlife_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per-period outcome of the non-life insurer loads."""
-    return _report(spark, source_dir, C.NONLIFE_DATASETS)
-
-
 def assign_surrogate_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """New row ids for every item to be loaded, continuing each table's sequence."""
     walk = P.materialized_walk(read_pages(spark, source_dir))
@@ -143,50 +47,12 @@ def assign_surrogate_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.surrogate_ids(read_pages(spark, source_dir), walk, starts)
 
 
-def reload_one_period(spark: SparkSession, source_dir: str, dataset: str | None = None,
-                      bas_ym: str | None = None) -> DataFrame:
-    """Outcome of reloading one dataset for one period (default: the latest
-    landed period of life finance)."""
-    dataset = dataset or "getLifeInsuCompFinaInfo"
-    pages = read_pages(spark, source_dir).where(F.col("dataset") == dataset)
-    if bas_ym is None:
-        latest = pages.agg(F.max("bas_ym").alias("p"))
-        pages = pages.join(latest, pages["bas_ym"] == latest["p"], "left_semi")
-    else:
-        pages = pages.where(F.col("bas_ym") == bas_ym)
-    walk = P.materialized_walk(pages, {dataset: C.DATASETS[dataset]})
-    return load_report(walk)
-
-
-def updated_facts(spark: SparkSession, source_dir: str, tables=C.COMPANY_FACTS,
-                  run_ts: dt.datetime | None = None) -> dict[str, DataFrame]:
-    """Company fact tables after loading every landed period (lazy).
-
-    Each table keeps its stored rows whose date_key is not the month end of a
-    period loaded for its dataset, plus the loaded rows.
-    """
-    pages = read_pages(spark, source_dir)
-    walk = P.materialized_walk(pages)
-    stored = stored_company_facts(spark, source_dir)
-    starts = L.id_starts(spark, stored)
-    loaded = load_report(walk).where(F.col("status") == LOADED) \
-        .select("dataset", F.col("bas_ym")).withColumn("date_key", F.date_format(
-            F.last_day(F.try_to_date(F.concat("bas_ym", F.lit("01")), "yyyyMMdd")), "yyyyMMdd"))
-    out = {}
-    for t in tables:
-        op = C.DATASET_OF_TABLE[t]
-        keys = loaded.where(F.col("dataset") == op).select("date_key").distinct()
-        kept = stored[t].join(keys, "date_key", "left_anti")  # a few keys: broadcast at run time
-        new = L.fact_rows(pages, C.DATASETS[op], walk, starts, run_ts).select(*stored[t].columns)
-        out[t] = kept.unionByName(new)
-    return out
-
-
-def daily_warehouse_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Mart rows after loading every landed period into the stored facts."""
-    from boheom.operators import mart as M
-    from boheom.plans.facts import MART_INPUTS
-    return M.monthly_summary(updated_facts(spark, source_dir, MART_INPUTS))
+def landed_rows(spark: SparkSession, source_dir: str, operations: tuple[str, ...]) -> list[DataFrame]:
+    """For each dataset, the rows that a load of its landed pages writes. Its pages are parsed once."""
+    specs = {op: C.DATASETS[op] for op in operations}
+    typed = cut_lineage(L.typed_pages(read_pages(spark, source_dir).where(F.col("dataset").isin(list(specs))), specs))
+    walk = cut_lineage(P.request_pages(typed.drop(*[spec.table for spec in specs.values()])))
+    return [L.fact_rows(typed, spec, walk) for spec in specs.values()]
 
 
 def auto_loss_ratio_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -196,9 +62,10 @@ def auto_loss_ratio_by_segment(spark: SparkSession, source_dir: str) -> DataFram
     aggregation first), then the ratio is taken per segment.
     """
     seg = ["date_key", "ins_type", "coverage", "car_type"]
-    contract = load_auto_contract(spark, source_dir).select(
+    contracts, losses = landed_rows(spark, source_dir, ("getContractInfo", "getLosCircumstance"))
+    contract = contracts.select(
         *seg, F.col("elapsed_premium").alias("premium"), F.lit(None).cast("bigint").alias("loss"))
-    loss = load_auto_loss(spark, source_dir).select(
+    loss = losses.select(
         *seg, F.lit(None).cast("bigint").alias("premium"), F.col("loss_amount").alias("loss"))
     rows = contract.unionByName(loss).dropna(subset=seg)
     agg = rows.groupBy(*seg).agg(

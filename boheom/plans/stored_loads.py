@@ -46,7 +46,7 @@ def _load_one(spark: SparkSession, source_dir: str, operation: str, root: str |
     wh = open_warehouse(spark, source_dir, (table,), root)
     report = W.load_datasets(spark, read_pages(spark, source_dir), wh, (operation,), run_ts)
     loaded = report.where(F.col("status") == LOADED).select("bas_ym").collect()  # a row for each period
-    return wh.read(table, [key for r in loaded if (key := W.month_end(r.bas_ym))])
+    return wh.read(table, [W.period_key(r.bas_ym) for r in loaded])
 
 
 def load_auto_contract(spark: SparkSession, source_dir: str, root: str | None = None, run_ts: dt.datetime | None = None) -> DataFrame:
@@ -142,9 +142,11 @@ def reload_one_period(spark: SparkSession, source_dir: str, dataset: str = "getL
 
 
 def refresh_monthly_summary_mart(spark: SparkSession, source_dir: str, root: str | None = None, run_ts: dt.datetime | None = None) -> DataFrame:
-    """Rebuild the monthly summary mart from the stored facts and return its rows."""
-    wh = open_warehouse(spark, source_dir, MART_INPUTS, root)
-    W.refresh_mart(wh, run_ts)
+    """Rebuild the monthly summary mart from the stored facts and return its rows.
+
+    Fact tables that the warehouse lacks are read where they are."""
+    wh = open_warehouse(spark, source_dir, ("mart_monthly_summary",), root)
+    W.refresh_mart(wh, run_ts, {t: wh.read(t) if wh.exists(t) else read_table(spark, source_dir, t) for t in MART_INPUTS})
     return wh.read("mart_monthly_summary").select(MART_COLUMNS)
 
 

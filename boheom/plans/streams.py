@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boheom import catalog as C
 from boheom.plans import warehouse as W
 from boheom.session import scratch_path
+from boheom.sources.landed import read_pages
 from boheom.sources.warehouse import _Fs
 from boheom.streaming import landed_pages, quality_counts
 
@@ -29,20 +30,9 @@ def stream_load_landed_pages(spark: SparkSession, source_dir: str,
     root = scratch_path(spark, "stream-load")
     wh = W.create_warehouse(spark, f"{root}/warehouse", run_ts=run_ts)
     folder, glob = _table_stream_path(spark, source_dir, "api_pages")
-    spark_reader_opts = {"pathGlobFilter": glob}
-    q = _start_pages(spark, folder, wh, f"{root}/checkpoint", spark_reader_opts, run_ts)
-    q.awaitTermination()
-    return landed_pages.report(spark, wh)
-
-
-def _start_pages(spark, folder, wh, checkpoint, opts, run_ts):
-    run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
-    stream = spark.readStream.schema(landed_pages.PAGE_SCHEMA)
-    for k, v in opts.items():
-        stream = stream.option(k, v)
-    df = stream.parquet(folder)
-    return df.writeStream.foreachBatch(lambda b, i: landed_pages.process_batch(wh, b, i, run_ts)) \
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    landed_pages.start(spark, folder, wh, f"{root}/checkpoint", run_ts=run_ts, pathGlobFilter=glob).awaitTermination()
+    landed_pages.quarantine(wh, read_pages(spark, source_dir), run_ts)
+    return landed_pages.report(wh)
 
 
 def stream_quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:

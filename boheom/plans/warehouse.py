@@ -27,6 +27,7 @@ from boheom.operators import pages as P
 from boheom.operators import quality as Q
 from boheom.plans.loads import LOADED, load_report
 from boheom.session import cut_lineage
+from boheom.sources.page_store import PageStore
 from boheom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -95,14 +96,25 @@ def import_tables(wh: Warehouse, tables: dict[str, DataFrame]) -> None:
         wh.replace(name, df)
 
 
-def write_quarantine(wh: Warehouse, pages: DataFrame, walk: DataFrame, run_id: str) -> int:
-    """Write invalid requests (with the reason) and their landed pages aside."""
-    bad = P.quarantine(walk)
-    base = f"{wh.root}/_quarantine/run={run_id}"
-    bad.write.mode("errorifexists").parquet(f"{base}/requests")
-    pages.join(bad.select("request_id"), "request_id", "left_semi") \
-        .write.mode("errorifexists").parquet(f"{base}/pages")
-    return wh.spark.read.parquet(f"{base}/requests").count()
+def write_quarantine(wh: Warehouse, pages: DataFrame, walk: DataFrame, run_id: str) -> None:
+    """Put invalid requests, with the reason, and their landed pages aside, unless they already are."""
+    bad, base = P.quarantine(walk), f"{wh.root}/_quarantine"
+    written = [f"{base}/{run}/requests" for run in wh.fs.list_names(base) if wh.fs.exists(f"{base}/{run}/pages/_SUCCESS")]
+    if written:
+        bad = bad.join(wh.spark.read.parquet(*written).select("request_id", "reason"), ["request_id", "reason"], "left_anti")
+    bad = cut_lineage(bad.select("request_id", "dataset", "bas_ym", "reason", "page_no"))
+    if not bad.isEmpty():
+        bad.write.parquet(f"{base}/run={run_id}/requests")
+        pages.join(bad.select("request_id"), "request_id", "left_semi").write.parquet(f"{base}/run={run_id}/pages")
+
+
+def run_name(run_ts: dt.datetime) -> str:
+    return f"{run_ts:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
+
+
+def period_key(bas_ym: str) -> str:
+    """The partition that holds a period's rows: its month end, or its own name if it is no month."""
+    return month_end(bas_ym) or f"period {bas_ym}"
 
 
 def load_datasets(spark: SparkSession, pages: DataFrame, wh: Warehouse,
@@ -110,45 +122,55 @@ def load_datasets(spark: SparkSession, pages: DataFrame, wh: Warehouse,
                   periods: list[str] | None = None, force: bool = False) -> DataFrame:
     """Load every landed period of ``datasets`` into their fact tables.
 
+    ``pages`` are the landed pages. Only those that the warehouse hasn't met are
+    parsed; then all that it has of these datasets and periods count.
+
     Per (dataset, period) the effective request's kept items replace the
     period's stored rows as a whole; periods without a valid request keep
     their rows. Periods already loaded from the same request are skipped
     unless ``force``, so a rerun or a restart after a stop loads nothing
     twice. Each dataset is independent: one failing does not stop the
     others, but in the end ``LoadFailed`` names those that failed. Rows of a
-    period that is no month have no date key; they join the stored rows
-    without one. Returns the per-period report.
+    period that is no month have no date key, but are replaced like others.
+    Returns the per-period report.
     """
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
-    run_id = f"{run_ts:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
-    specs = {d: C.DATASETS[d] for d in datasets}
-    pages = pages.where(F.col("dataset").isin(list(specs)))
+    pages = pages.where(F.col("dataset").isin(list(datasets)))
     if periods is not None:
         pages = pages.where(F.col("bas_ym").isin(periods))
-    facts = cut_lineage(P.page_facts(pages, specs))
-    walk = cut_lineage(P.request_pages(facts))
+    PageStore(wh).add(pages)
+    walk = request_walk(wh, datasets, periods)
+    write_quarantine(wh, pages, walk, run_name(run_ts))
+    return load_known_pages(wh, walk, datasets, run_ts, force)
+
+
+def request_walk(wh: Warehouse, datasets: tuple[str, ...] = tuple(C.DATASETS), periods: list[str] | None = None) -> DataFrame:
+    """The paging walk (see ``request_pages``) over the pages that the warehouse has met."""
+    known = PageStore(wh).pages().drop(*C.ALL_FACTS).where(F.col("dataset").isin(list(datasets)))
+    return cut_lineage(P.request_pages(known if periods is None else known.where(F.col("bas_ym").isin(periods))))
+
+
+def load_known_pages(wh: Warehouse, walk: DataFrame, datasets: tuple[str, ...], run_ts: dt.datetime, force: bool = False) -> DataFrame:
+    """Replace the periods in ``walk`` whose effective request isn't loaded yet; see ``load_datasets``."""
     report = load_report(walk).collect()  # one row per (dataset, period): small
-    write_quarantine(wh, pages, walk, run_id)
+    typed = PageStore(wh).pages()
 
     def load(op: str) -> list[tuple]:
-        spec, rows = specs[op], [r for r in report if r.dataset == op]
+        spec, rows = C.DATASETS[op], [r for r in report if r.dataset == op]
         done = wh.loads(spec.table)
         todo = [r for r in rows if r.status == LOADED and (force or done.get(r.bas_ym) != r.request_id)]
         if todo:
-            stored = wh.read(spec.table)
-            starts = stored.agg((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("start")) \
+            starts = wh.read(spec.table).agg((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("start")) \
                 .select(F.lit(op).alias("dataset"), "start")
             todo_walk = walk.where((F.col("dataset") == op) & F.col("bas_ym").isin([r.bas_ym for r in todo]))
-            new_rows = L.fact_rows(pages, spec, todo_walk, starts, run_ts).select(*stored.columns)
-            periods_of = [month_end(r.bas_ym) for r in todo]
-            if None in periods_of:
-                new_rows = new_rows.unionByName(wh.read(spec.table, [None]))
-            wh.replace_partitions(spec.table, new_rows, periods_of, loads={r.bas_ym: r.request_id for r in todo})
+            key = F.coalesce("date_key", F.concat(F.lit("period "), "bas_ym"))
+            wh.replace_partitions(spec.table, L.fact_rows(typed, spec, todo_walk, starts, run_ts), [period_key(r.bas_ym) for r in todo],
+                                  loads={r.bas_ym: r.request_id for r in todo}, part=key)
         return [tuple(r) for r in rows]
 
     out, failed = [], {}
     with ThreadPoolExecutor(LOADS_AT_ONCE) as pool:
-        for op, loaded in {op: pool.submit(load, op) for op in specs}.items():
+        for op, loaded in {op: pool.submit(load, op) for op in datasets}.items():
             try:
                 out += loaded.result()
             except Exception as error:
@@ -156,13 +178,13 @@ def load_datasets(spark: SparkSession, pages: DataFrame, wh: Warehouse,
                 failed[op] = error
     if failed:
         raise LoadFailed("Load failed: " + ", ".join(failed)) from next(iter(failed.values()))
-    return spark.createDataFrame(out, REPORT_SCHEMA)
+    return wh.spark.createDataFrame(out, REPORT_SCHEMA)
 
 
-def refresh_mart(wh: Warehouse, run_ts: dt.datetime | None = None) -> int:
-    """Rebuild the monthly summary mart from the stored facts in one commit."""
+def refresh_mart(wh: Warehouse, run_ts: dt.datetime | None = None, facts: dict[str, DataFrame] | None = None) -> int:
+    """Rebuild the monthly summary mart in one commit, from the stored facts unless ``facts`` are given."""
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
-    facts = {t: wh.read(t) for t in M.MEASURE_TABLES}
+    facts = facts or {t: wh.read(t) for t in M.MEASURE_TABLES}
     rows = M.monthly_summary(facts)
     with_ids = K.dense_ids(rows, ["date_key", "company_name", "company_type", "total_employee_cnt",
                                   "total_asset", "new_contract_cnt"], 1)

@@ -26,7 +26,7 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from boheom import catalog as C
@@ -147,26 +147,26 @@ class Warehouse:
         return dict((self.manifest(table) or {}).get("loads", {}))
 
     # -- writes ------------------------------------------------------------
-    def _conform(self, table: str, df: DataFrame) -> DataFrame:
-        spec = self.tables[table]
-        return df.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
-
-    def _write_version(self, table: str, df: DataFrame) -> tuple[str, int, list[str]]:
+    def _write_version(self, table: str, df: DataFrame, part: Column | None = None) -> tuple[str, int, list[str]]:
         """Write ``df`` to a fresh version folder; returns (version, rows, partition folders)."""
         spec = self.tables[table]
         version = f"v={uuid.uuid4().hex}"
-        data = self._conform(table, df)
+        data = df.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns],
+                         *([] if part is None else [part.alias("_part")]))
+        helpers = [] if part is None else ["_part"]
+        part = None if part is None else F.col("_part")
+        counted = F.count(F.lit(1)).alias("n")
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         target = f"{self.root}/{table}/{version}"
         if spec.partition_column is None:
-            data.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(target)
+            data.observe(obs, counted).write.mode("errorifexists").parquet(target)
             folders: list[str] = []
         else:
-            keyed = data.withColumn("_pk", F.coalesce(F.col(spec.partition_column).cast("string"),
-                                                       F.lit(NULL_KEY)))
+            key = F.coalesce(part if part is not None else F.col(spec.partition_column).cast("string"), F.lit(NULL_KEY))
             # Rebalancing brings a period's rows together and splits large
-            # periods, so the number of files follows the amount of data.
-            keyed.observe(obs, F.count(F.lit(1)).alias("n")).hint("rebalance", "_pk") \
+            # periods, so the number of files follows the amount of data. Spark drops
+            # what lies below it if there are no rows, so they are counted above it.
+            data.withColumn("_pk", key).hint("rebalance", "_pk").observe(obs, counted).drop(*helpers) \
                 .write.mode("errorifexists").partitionBy("_pk").parquet(target)
             folders = [n for n in self.fs.list_names(target) if n.startswith("_pk=")]
         return version, int(obs.get.get("n", 0)), folders
@@ -182,16 +182,17 @@ class Warehouse:
         return n
 
     def replace_partitions(self, table: str, df: DataFrame, keys: list[str | None],
-                           loads: dict | None = None) -> int:
+                           loads: dict | None = None, part: Column | None = None) -> int:
         """Replace the periods ``keys`` of a partitioned table with the rows of ``df``.
 
         Every listed period is replaced as a whole, also when ``df`` has no
         row for it (the period becomes empty); other periods keep their rows.
-        ``loads`` records which request loaded each period.
+        ``loads`` records which request loaded each period. ``part`` gives the
+        key of each row of ``df`` if it isn't the partition column.
         """
         if self.tables[table].partition_column is None:
             raise ValueError(f"{table} is not partitioned")
-        version, n, folders = self._write_version(table, df)
+        version, n, folders = self._write_version(table, df, part)
         written = set(folders)
         previous = self.manifest(table)
         parts = dict((previous or {}).get("parts", {}))

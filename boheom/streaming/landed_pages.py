@@ -1,14 +1,16 @@
 """Load pages continuously as they land.
 
-The landing folder of raw pages is read as a file stream. Pages of one
-request may arrive in different micro-batches and in any order, so each
-batch (1) appends its pages to the landed-page store exactly once, then
-(2) re-walks only the (dataset, period) groups it touched, over all pages
-landed so far, and (3) loads those periods through the same idempotent
-period replacement as the batch loader: a period is rewritten only when its
-effective request changed, so a later valid request replaces a period and a
-later invalid one changes nothing. Spark's checkpoint records the files
-already consumed, so a restart resumes without loss or double loading.
+The landing folder of raw pages is read as a file stream. Pages of one request may
+arrive in different micro-batches and in any order. Each batch parses its own pages
+and adds them to the warehouse's page store, unless a failed attempt already did.
+The paging rule then runs over the page-level rows of the periods that the batch
+touched, and a period is replaced once its effective request changed. So a later
+valid request replaces a period, a later invalid one changes nothing, and no page is
+parsed twice. Spark's checkpoint records the files already read, so a restart
+resumes without loss or double loading.
+
+A request that lacks pages may still be arriving. So invalid requests are put aside
+only by ``quarantine``, when the landing folder is drained.
 """
 
 from __future__ import annotations
@@ -16,52 +18,36 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from boheom import catalog as C
-from boheom.operators import pages as P
 from boheom.plans import warehouse as W
 from boheom.plans.loads import load_report
-from boheom.streaming.common import read_batches, write_batch_once
+from boheom.sources.page_store import PAGE_SCHEMA, PageStore
 
-PAGE_SCHEMA = ("page_id bigint, request_id bigint, dataset string, bas_ym string, page_no int, "
-               "num_of_rows int, fetched_at timestamp_ntz, payload string")
 
+def process_batch(wh: W.Warehouse, batch: DataFrame, run_ts: dt.datetime) -> None:
+    touched = batch.select("dataset", "bas_ym").distinct().collect()  # bounded by the fixed datasets and periods
+    datasets = tuple(op for op in C.DATASETS if op in {r.dataset for r in touched})
+    if datasets:
+        PageStore(wh).add(batch)
+        W.load_known_pages(wh, W.request_walk(wh, datasets, sorted({r.bas_ym for r in touched})), datasets, run_ts)
 
-def landed_pages(spark: SparkSession, wh: W.Warehouse) -> DataFrame:
-    """Every page landed by the stream so far."""
-    return read_batches(spark, f"{wh.root}/_landing", PAGE_SCHEMA)
 
-
-def process_batch(wh: W.Warehouse, batch: DataFrame, batch_id: int, run_ts: dt.datetime) -> None:
-    spark = batch.sparkSession
-    write_batch_once(batch.select(*[c.split(" ")[0] for c in PAGE_SCHEMA.split(", ")]),
-                     f"{wh.root}/_landing", batch_id)
-    touched = [(r.dataset, r.bas_ym) for r in batch.select("dataset", "bas_ym").distinct().collect()]
-    if not touched:
-        return  # one row per (dataset, period): bounded by the fixed datasets and periods
-    groups = spark.createDataFrame(touched, "dataset string, bas_ym string")
-    pages = landed_pages(spark, wh).join(F.broadcast(groups), ["dataset", "bas_ym"], "left_semi")
-    datasets = tuple(sorted({d for d, _ in touched if d in C.DATASETS}))
-    W.load_datasets(spark, pages, wh, datasets=datasets, run_ts=run_ts)
+def start(spark: SparkSession, landing: str, wh: W.Warehouse, checkpoint: str, available_now: bool = True,
+          run_ts: dt.datetime | None = None, **options: str | int) -> StreamingQuery:
+    """Start the stream from the ``landing`` folder of page files, with ``options`` of Spark's file source."""
+    run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
+    stream = spark.readStream.schema(PAGE_SCHEMA).options(**options).parquet(landing)
+    writer = stream.writeStream.foreachBatch(lambda batch, _: process_batch(wh, batch, run_ts)).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
-def start(spark: SparkSession, landing: str, wh: W.Warehouse, checkpoint: str,
-          available_now: bool = True, max_files_per_trigger: int | None = None,
-          run_ts: dt.datetime | None = None):
-    """Start the stream from the ``landing`` folder of page files; returns the StreamingQuery."""
-    run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
-    reader = spark.readStream.schema(PAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing)
-    writer = stream.writeStream.foreachBatch(lambda df, bid: process_batch(wh, df, bid, run_ts)) \
-        .option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def quarantine(wh: W.Warehouse, pages: DataFrame, run_ts: dt.datetime | None = None) -> None:
+    """Put the requests that are invalid by now, and their ``pages``, aside."""
+    W.write_quarantine(wh, pages, W.request_walk(wh), W.run_name(run_ts or dt.datetime.now()))
 
 
-def report(spark: SparkSession, wh: W.Warehouse) -> DataFrame:
-    """Per (dataset, period): what the stream has loaded, over all landed pages."""
-    pages = landed_pages(spark, wh)
-    return load_report(P.request_pages(P.page_facts(pages)))
+def report(wh: W.Warehouse) -> DataFrame:
+    """Per (dataset, period): what the stream has loaded."""
+    return load_report(W.request_walk(wh))

@@ -2,6 +2,7 @@
 
 import json
 import os
+import tempfile
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -9,7 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from boheom import catalog as C
-from boheom.plans import loads, pages
+from boheom.plans import loads, pages, stored_loads
+from boheom.plans import warehouse as W
+from boheom.sources.page_store import PageStore
+from boheom.sources.warehouse import Warehouse
 from tests import page_rules as R
 
 FOLDERS = ["odd", "sf0.01"]
@@ -181,28 +185,26 @@ def _expected_rows(reqs, eff, operation):
     return out
 
 
-@pytest.mark.parametrize("operation", sorted(C.DATASETS))
-def test_load_rows(spark, case, operation):
-    source, (_, reqs, eff) = case
-    table = C.TABLES[C.DATASETS[operation].table]
-    job = getattr(loads, "load_" + table.name[len("fact_"):])
-    df = job(spark, source)
-    cols = [c for c in table.column_names if c not in ("id", "created_at")]
-    got = [tuple(r) for r in df.select(*cols).collect()]
-    same(got, _expected_rows(reqs, eff, operation))
-    ids = [r.id for r in df.select("id").collect()]
-    if ids:
-        assert len(set(ids)) == len(ids)
-        assert max(ids) - min(ids) + 1 == len(ids)
-
-
-def test_load_report(spark, case):
-    source, (_, _, eff) = case
-    got = [tuple(r) for r in loads.load_all_datasets(spark, source).collect()]
-    exp = [(ds, ym, C.DATASETS[ds].table, best.request_id if best else None,
-            best.kept if best else 0, "loaded" if best else "kept_old")
-           for (ds, ym), (best, _, _) in eff.items()]
-    same(got, exp)
+def test_loads_write_the_kept_items(spark, case):
+    source, (pgs, reqs, eff) = case
+    root = tempfile.mkdtemp(prefix="boheom-wh-")
+    report = stored_loads.load_all_datasets(spark, source, root)
+    same([tuple(r) for r in report.collect()],
+         [(ds, ym, C.DATASETS[ds].table, best.request_id if best else None,
+           best.kept if best else 0, "loaded" if best else "kept_old") for (ds, ym), (best, _, _) in eff.items()])
+    wh = Warehouse(spark, root)
+    for operation, spec in C.DATASETS.items():
+        cols = [c for c in C.TABLES[spec.table].column_names if c not in ("id", "created_at")]
+        loaded = [W.period_key(ym) for (ds, ym), (best, _, _) in eff.items() if ds == operation and best]
+        got = wh.read(spec.table, loaded).select("id", *cols).collect()
+        same([tuple(r)[1:] for r in got], _expected_rows(reqs, eff, operation))
+        ids = [r.id for r in got]
+        assert not ids or len(set(ids)) == len(ids) == max(ids) - min(ids) + 1
+    # A second run parses no page and replaces no period.
+    batches, seqs = PageStore(wh).batches(), [wh.manifest(t)["seq"] for t in C.ALL_FACTS]
+    assert PageStore(wh).pages().count() == len(pgs)
+    stored_loads.load_all_datasets(spark, source, root)
+    assert (PageStore(wh).batches(), [wh.manifest(t)["seq"] for t in C.ALL_FACTS]) == (batches, seqs)
 
 
 def test_surrogate_ids_continue_each_table(spark, case, data_root):

@@ -59,6 +59,18 @@ def test_unusable_items_and_periods_delete_nothing(spark, source):
     pages = landed(spark, [(2, 2, 1, 0, body([table(TITLE, 1, items(item(5)))]))]).replace("202401", "202413", ["bas_ym"])
     W.load_datasets(spark, pages, wh, (DS,), TS)
     assert amounts(wh) == sorted([*before, ("", 5)])
+    # The period is replaced as a whole, when it is fetched again or loaded again.
+    later = landed(spark, [(3, 3, 1, 9, body([table(TITLE, 1, items(item(6)))]))]).replace("202401", "202413", ["bas_ym"])
+    W.load_datasets(spark, later, wh, (DS,), TS)
+    W.load_datasets(spark, later, wh, (DS,), TS, force=True)
+    assert amounts(wh) == sorted([*before, ("", 6)])
+
+
+def test_a_request_without_items_empties_its_period(spark, source):
+    wh = S.open_warehouse(spark, source, (FINANCE,))
+    report = W.load_datasets(spark, landed(spark, [(1, 1, 1, 0, body([table(TITLE, 0, items())]))]), wh, (DS,), TS)
+    assert [tuple(r)[3:] for r in report.collect()] == [(1, 0, "loaded")]
+    assert amounts(wh) == [("", 3), ("20231231", 2)]
 
 
 def test_a_failed_load_is_named_and_tried_again(spark, source, monkeypatch):

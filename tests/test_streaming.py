@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from boheom import catalog as C
-from boheom.plans import facts, loads, warehouse as W
+from boheom.plans import facts, stored_loads
+from boheom.plans import warehouse as W
+from boheom.sources.page_store import PageStore
 from boheom.streaming import landed_pages, quality_counts
 
 
@@ -47,16 +49,18 @@ def test_landed_pages_stream_equals_batch_load_across_restart(spark, odd):
     checkpoint = os.path.join(work, "checkpoint")
     for f in files[:3]:
         os.link(f, os.path.join(landing, os.path.basename(f)))
-    landed_pages.start(spark, landing, wh, checkpoint, max_files_per_trigger=1).awaitTermination()
+    landed_pages.start(spark, landing, wh, checkpoint, maxFilesPerTrigger=1).awaitTermination()
+    assert not wh.fs.exists(f"{wh.root}/_quarantine")  # the others may still arrive
     for f in files[3:]:
         os.link(f, os.path.join(landing, os.path.basename(f)))
-    landed_pages.start(spark, landing, wh, checkpoint, max_files_per_trigger=1).awaitTermination()
-    assert sorted_rows(landed_pages.report(spark, wh)) == sorted_rows(loads.load_all_datasets(spark, odd))
-    assert landed_pages.landed_pages(spark, wh).count() == table.num_rows
-    for spec in C.DATASETS.values():
-        job = getattr(loads, "load_" + spec.table[len("fact_"):])
-        assert sorted_rows(wh.read(spec.table), ("id", "created_at")) == \
-            sorted_rows(job(spark, odd), ("id", "created_at")), spec.table
+    landed_pages.start(spark, landing, wh, checkpoint, maxFilesPerTrigger=1).awaitTermination()
+    root = os.path.join(work, "batch")
+    assert sorted_rows(landed_pages.report(wh)) == sorted_rows(stored_loads.load_all_datasets(spark, odd, root))
+    assert PageStore(wh).pages().count() == table.num_rows
+    at_once = W.Warehouse(spark, root)
+    for t in C.ALL_FACTS:
+        keys = [W.period_key(ym) for ym in at_once.loads(t)]
+        assert sorted_rows(wh.read(t), ("id", "created_at")) == sorted_rows(at_once.read(t, keys), ("id", "created_at")), t
 
 
 def test_quality_count_stream_equals_batch_checks(spark, odd):

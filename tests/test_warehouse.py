@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boheom import catalog as C
-from boheom.plans import loads
+from boheom.operators import mart as M
 from boheom.plans import warehouse as W
 from boheom.sources.landed import read_facts, read_pages
 from boheom.sources.warehouse import Warehouse
@@ -69,41 +69,33 @@ def test_empty_period_replacement_empties_it(spark, root):
     assert [r.id for r in wh.read("fact_life_kpi").collect()] == [2]
 
 
-def test_load_matches_plan_and_rerun_changes_nothing(spark, root, odd):
-    wh = W.create_warehouse(spark, root, run_ts=RUN_TS)
-    pages = read_pages(spark, odd)
-    report = W.load_datasets(spark, pages, wh, run_ts=RUN_TS)
-    assert rows(report, ()) == rows(loads.load_all_datasets(spark, odd), ())
-    for op, spec in C.DATASETS.items():
-        job = getattr(loads, "load_" + spec.table[len("fact_"):])
-        assert rows(wh.read(spec.table)) == rows(job(spark, odd)), spec.table
-    seqs = {t: wh.manifest(t)["seq"] for t in C.ALL_FACTS}
-    before = {t: sorted(tuple(r) for r in wh.read(t).collect()) for t in C.ALL_FACTS}
-    W.load_datasets(spark, pages, wh, run_ts=RUN_TS + dt.timedelta(days=1))
-    assert seqs == {t: wh.manifest(t)["seq"] for t in C.ALL_FACTS}
-    assert before == {t: sorted(tuple(r) for r in wh.read(t).collect()) for t in C.ALL_FACTS}
-    quarantined = spark.read.parquet(f"{root}/_quarantine/*/requests")
-    assert quarantined.count() > 0
-
-
-def test_loads_replace_only_loaded_periods(spark, root, odd):
-    wh = W.create_warehouse(spark, root, run_ts=RUN_TS)
-    W.import_tables(wh, read_facts(spark, odd))
-    W.load_datasets(spark, read_pages(spark, odd), wh, run_ts=RUN_TS)
-    expected = loads.updated_facts(spark, odd, run_ts=RUN_TS)
-    for t in C.COMPANY_FACTS:
-        assert rows(wh.read(t)) == rows(expected[t]), t
-        ids = [r.id for r in wh.read(t).select("id").collect()]
-        assert len(ids) == len(set(ids)), t
+def test_tables_of_no_rows_can_be_written(spark, root):
+    """Emptiness that only shows when the job runs."""
+    wh = Warehouse(spark, root)
+    one = spark.createDataFrame([(1, "20240131", "a", "K1", "n", 5, RUN_TS)], C.TABLES["fact_life_kpi"].schema)
+    assert wh.replace("fact_life_kpi", one) == 1
+    none = one.repartition(2).where(F.col("kpi_amount") > F.length("company_name") + 10)
+    assert wh.replace_partitions("fact_life_kpi", none, ["20240131"]) == 0
+    assert wh.replace("fact_life_kpi", none) == 0
+    assert wh.read("fact_life_kpi").count() == 0
+    assert W.refresh_mart(wh) == 0
+    assert wh.read("mart_monthly_summary").count() == 0
 
 
-def test_daily_run_equals_plan_and_resumes(spark, root, odd):
+def test_daily_run_equals_its_stages_and_resumes(spark, root, odd):
     wh = W.create_warehouse(spark, root, run_ts=RUN_TS)
     W.import_tables(wh, read_facts(spark, odd))
+    old = {t: rows(wh.read(t)) for t in C.COMPANY_FACTS}
     mart = W.daily_run(spark, read_pages(spark, odd), wh, "2026-12-01", RUN_TS)
-    assert rows(mart) == rows(loads.daily_warehouse_run(spark, odd))
+    for t in C.COMPANY_FACTS:
+        loaded = {W.period_key(ym) for ym in wh.loads(t)}
+        assert [r for r in rows(wh.read(t)) if r[0] not in loaded] == [r for r in old[t] if r[0] not in loaded]
+        ids = [r.id for r in wh.read(t).select("id").collect()]
+        assert len(ids) == len(set(ids)), t
+    assert rows(mart) == rows(M.monthly_summary({t: wh.read(t) for t in M.MEASURE_TABLES}))
     ids = [r.id for r in mart.select("id").collect()]
     assert len(ids) == len(set(ids))
+    assert spark.read.parquet(f"{root}/_quarantine/*/requests").count() > 0
     seq = wh.manifest("mart_monthly_summary")["seq"]
     W.daily_run(spark, read_pages(spark, odd), wh, "2026-12-01", RUN_TS)
     assert wh.manifest("mart_monthly_summary")["seq"] == seq

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,9 @@ from boheom.operators import keys as K
 from boheom.operators import mart as M
 from boheom.operators import profile as PR
 from boheom.operators import quality as Q
-from boheom.sources.landed import read_facts, read_pages, read_table
+from boheom.session import cut_lineage, scratch_path
+from boheom.sources.landed import read_facts, read_pages
+from boheom.sources.warehouse import Warehouse
 
 MART_INPUTS = ("fact_life_general", "fact_life_finance", "fact_life_business",
                "fact_nonlife_general", "fact_nonlife_finance", "fact_nonlife_business")
@@ -30,19 +33,27 @@ def duplicate_key_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.duplicate_key_groups(read_facts(spark, source_dir))
 
 
-def check_required_columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Nulls per required column of every fact table (raise with ``enforce_nulls``)."""
-    return Q.null_counts(read_facts(spark, source_dir))
+def check_required_columns(spark: SparkSession, source_dir: str, fail: bool = False) -> DataFrame:
+    """Nulls per required column of every fact table. With ``fail``, any null ends the job with an error that names them."""
+    report = Q.null_counts(read_facts(spark, source_dir))
+    if fail:
+        Q.enforce_nulls(report)
+    return report
 
 
-def check_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Repeated business keys per fact table (raise with ``enforce_duplicates``)."""
-    return Q.duplicate_counts(read_facts(spark, source_dir))
+def check_duplicate_keys(spark: SparkSession, source_dir: str, fail: bool = False) -> DataFrame:
+    """Repeated business keys per fact table. With ``fail``, any ends the job with an error that names their tables."""
+    report = Q.duplicate_counts(read_facts(spark, source_dir))
+    if fail:
+        Q.enforce_duplicates(report)
+    return report
 
 
-def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Null check, then duplicate check, as one pass/fail/skipped report."""
+def quality_gate(spark: SparkSession, source_dir: str, fail: bool = False) -> DataFrame:
+    """Null check, then duplicate check, as one pass/fail/skipped report. With ``fail``, the first that fails ends the job."""
     facts = read_facts(spark, source_dir)
+    if fail:
+        Q.enforce_gate(facts)
     return Q.gate_report(Q.null_counts(facts), Q.duplicate_counts(facts))
 
 
@@ -68,9 +79,18 @@ def first_and_last_rows(spark: SparkSession, source_dir: str, k: int = 5) -> Dat
     return PR.first_and_last(read_facts(spark, source_dir), k)
 
 
-def resolve_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The surviving row (latest revision) of every business key, as (table_name, id)."""
-    return K.resolve_duplicates(read_facts(spark, source_dir))
+def resolve_duplicate_keys(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Write the fact tables with only the latest revision of every business key, and return these rows as (table_name, id)."""
+    wh = Warehouse(spark, root or scratch_path(spark, "deduplicated"))
+    facts = read_facts(spark, source_dir)
+    best = cut_lineage(K.resolve_duplicates(facts))
+
+    def write(table: str) -> None:
+        wh.replace(table, facts[table].join(best.where(F.col("table_name") == table), "id", "left_semi"))
+
+    with ThreadPoolExecutor(len(facts)) as pool:
+        list(pool.map(write, facts))
+    return best
 
 
 def company_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -123,11 +143,12 @@ def monthly_summary_by_sector(spark: SparkSession, source_dir: str) -> DataFrame
     return M.monthly_summary(read_facts(spark, source_dir, MART_INPUTS), by_sector=True)
 
 
-def build_company_dimension(spark: SparkSession, source_dir: str,
-                            run_ts: dt.datetime | None = None) -> DataFrame:
-    """The insurance-company dimension from the names the facts carry."""
+def build_company_dimension(spark: SparkSession, source_dir: str, run_ts: dt.datetime | None = None, root: str | None = None) -> DataFrame:
+    """Write the insurance-company dimension from the names the facts carry, and return it. Stored names keep their ids."""
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
-    return DIM.company_dimension(read_facts(spark, source_dir), run_ts)
+    wh = Warehouse(spark, root or scratch_path(spark, "warehouse"))
+    wh.replace("dim_insurance_company", DIM.company_dimension(read_facts(spark, source_dir), run_ts, wh.read("dim_insurance_company")))
+    return wh.read("dim_insurance_company")
 
 
 def build_insurance_type_dimension(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 import time
 import urllib.parse
 import urllib.request
@@ -25,9 +26,13 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from boheom import catalog as C
 
+log = logging.getLogger(__name__)
+
+#: A page's id is its request's id times this, plus its number.
+PAGES_OF_REQUEST = 1 << 20
 #: Pages are stamped with Korean time, on which reporting periods depend.
 KOREA = ZoneInfo("Asia/Seoul")
-PAGE_SCHEMA = ("request_id bigint, dataset string, bas_ym string, page_no int, "
+PAGE_SCHEMA = ("page_id bigint, request_id bigint, dataset string, bas_ym string, page_no int, "
                "num_of_rows int, fetched_at timestamp_ntz, payload string")
 
 
@@ -116,9 +121,14 @@ class StatisticsApiReader(DataSourceReader):
             else:
                 query = urllib.parse.urlencode({"serviceKey": key, "pageNo": page, **partition.params})
                 url = f"{base}/{service_of(partition.dataset)}/{partition.dataset}?{query}"
-            payload = http_get(url, timeout)
+            try:
+                payload = http_get(url, timeout)
+            except OSError as error:  # the request stays incomplete; the others go on
+                log.warning("page %d of %s for %s could not be fetched: %s", page, partition.dataset, partition.bas_ym, type(error).__name__)
+                return
             fetched = dt.datetime.now(KOREA).replace(tzinfo=None)
-            yield (first_id + partition.request_id, partition.dataset, partition.bas_ym, page,
+            request = first_id + partition.request_id
+            yield (request * PAGES_OF_REQUEST + page, request, partition.dataset, partition.bas_ym, page,
                    int(partition.params.get("numOfRows", C.PAGE_SIZE)), fetched, payload)
             items, announced = page_size(payload, spec.title)
             landed += items

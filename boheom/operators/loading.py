@@ -11,7 +11,6 @@ over rows (only over effective requests, one per dataset and period).
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,50 +24,42 @@ from boheom.operators import pages as P
 
 
 def field_value(spec_field: C.Field, item: Column) -> Column:
-    """Typed value of one target column from an item (VARIANT)."""
+    """Value of a column that holds no number, from an item (VARIANT)."""
     kind, src = spec_field.kind, spec_field.source
     if kind == C.CONST:
         return F.lit(src)
     v = J.get(item, f"$.{src}")
     if kind == C.TEXT:
         return J.get(v, "$", "string")
-    if kind == C.INT:
-        return N.clean_int(v)["value"]
-    if kind == C.RATIO:
-        return N.clean_ratio(v)["value"]
     if kind == C.KPI_TEXT:
         return X.kpi_text(v)
     raise ValueError(f"unknown field kind {kind}")
 
 
-_CONVERT = {C.INT: N.clean_int, C.RATIO: N.clean_ratio}
-
-
 def typed_pages(pages: DataFrame, datasets: dict[str, C.DatasetSpec] = C.DATASETS) -> DataFrame:
     """``page_facts`` of each landed page, and its items as typed rows in a column named like the fact table.
 
     Whatever a load, a comparison or a history needs of a page is in here, so a
     payload is parsed once. A page fills the column of its own dataset only.
     """
-    def numbers(spec: C.DatasetSpec) -> list[C.Field]:
-        return [f for f in spec.fields if f.kind in _CONVERT]
+    # One expression converts the numbers of all datasets, whose field names come from a lookup. That keeps the plan small.
+    whole, ratio = P.field_lookup(datasets, C.INT), P.field_lookup(datasets, C.RATIO)
 
-    def convert(spec: C.DatasetSpec) -> Column:
-        return F.transform("item_arr", lambda item: F.struct(*[
-            (_CONVERT[f.kind](J.get(item, f"$.{f.source}")) if f in numbers(spec) else field_value(f, item)).alias(f.target) for f in spec.fields]))
+    def numbers(item: Column) -> Column:
+        return F.transform(F.array(J.get(item, "$", "map<string,variant>")), lambda m: F.struct(
+            item.alias("item"), F.transform(whole, lambda f: N.clean_int(m[f])).alias(C.INT), F.transform(ratio, lambda f: N.clean_ratio(m[f])).alias(C.RATIO)))[0]
 
-    def fails(spec: C.DatasetSpec) -> Column:
-        some = F.exists(spec.table, lambda row: ~reduce(Column.__and__, [row[f.target]["ok"] for f in numbers(spec)]))
-        return F.coalesce(some, F.lit(False))
+    def rows(spec: C.DatasetSpec) -> Column:
+        def value(f: C.Field, row: Column) -> Column:
+            return row[f.kind][spec.sources_of(f.kind).index(f.source)]["value"] if f.kind in (C.INT, C.RATIO) else field_value(f, row["item"])
 
-    def value(spec: C.DatasetSpec) -> Column:
-        return F.transform(spec.table, lambda row: F.struct(*[
-            (row[f.target]["value"] if f in numbers(spec) else row[f.target]).alias(f.target) for f in spec.fields]))
+        typed = F.transform("converted", lambda row: F.struct(*[value(f, row).alias(f.target) for f in spec.fields]))
+        return F.when(F.col("dataset") == spec.operation, typed)
 
-    specs, tables = datasets.values(), [spec.table for spec in datasets.values()]
-    p = P.parsed_pages(pages, datasets).withColumns({s.table: F.when(F.col("dataset") == s.operation, convert(s)) for s in specs})
-    p = p.withColumns({"bad_value": reduce(Column.__or__, [fails(s) for s in specs if numbers(s)]), **{s.table: value(s) for s in specs}})
-    return P.with_problem(p, *tables)
+    p = P.parsed_pages(pages, datasets).withColumn("converted", F.transform("item_arr", numbers))
+    fails = F.exists("converted", lambda row: F.exists(row[C.INT], lambda n: ~n["ok"]) | F.exists(row[C.RATIO], lambda n: ~n["ok"]))
+    p = p.withColumns({"bad_value": F.coalesce(fails, F.lit(False)), **{s.table: rows(s) for s in datasets.values()}})
+    return P.with_problem(p, *[s.table for s in datasets.values()])
 
 
 def request_offsets(walk: DataFrame) -> DataFrame:

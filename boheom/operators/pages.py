@@ -16,8 +16,6 @@ page id and their 0-based position so every item has a stable identity.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,18 +42,6 @@ def title_lookup(datasets: dict[str, C.DatasetSpec] | None = None) -> Column:
     return F.create_map(*pairs)
 
 
-def by_dataset(fn, datasets: dict[str, C.DatasetSpec], default: Column) -> Column:
-    """CASE dataset WHEN op THEN fn(spec) ... — one branch per dataset."""
-    expr = None
-    for op, spec in datasets.items():
-        branch = fn(spec)
-        if branch is None:
-            continue
-        expr = (F.when(F.col("dataset") == op, branch) if expr is None
-                else expr.when(F.col("dataset") == op, branch))
-    return default if expr is None else expr.otherwise(default)
-
-
 def parsed_pages(pages: DataFrame, datasets: dict[str, C.DatasetSpec] | None = None) -> DataFrame:
     """Page rows with the selected response table's items as array<variant>.
 
@@ -109,7 +95,7 @@ def parsed_pages(pages: DataFrame, datasets: dict[str, C.DatasetSpec] | None = N
     return df.select(*[c for c in df.columns if c not in ("sel", "item_v")], item_arr.alias("item_arr"))
 
 
-def _field_lookup(datasets: dict[str, C.DatasetSpec], *kinds: str) -> Column:
+def field_lookup(datasets: dict[str, C.DatasetSpec], *kinds: str) -> Column:
     """array of the dataset's source fields of the given kinds (empty for none)."""
     pairs = [x for op, spec in datasets.items()
              for x in (F.lit(op), F.array(*[F.lit(f) for f in spec.sources_of(*kinds)]).cast("array<string>"))]
@@ -122,8 +108,8 @@ def _bad_value_any(datasets: dict[str, C.DatasetSpec]) -> Column:
     One expression for every dataset: each item becomes a map once, and the
     dataset's field names come from a lookup, keeping generated code small.
     """
-    int_fields = _field_lookup(datasets, C.INT)
-    ratio_fields = _field_lookup(datasets, C.RATIO)
+    int_fields = field_lookup(datasets, C.INT)
+    ratio_fields = field_lookup(datasets, C.RATIO)
     maps = F.transform("item_arr", lambda x: J.get(x, "$", "map<string,variant>"))
     return F.coalesce(F.exists(maps, lambda m: (
         F.exists(int_fields, lambda f: ~N.clean_int(m[f])["ok"])

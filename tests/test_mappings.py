@@ -9,6 +9,7 @@ import pytest
 from boheom import catalog as C
 from boheom.operators import loading as L
 from boheom.operators import pages as P
+from boheom.session import cut_lineage
 from boheom.sources.page_store import PAGE_SCHEMA
 
 TS = dt.datetime(2024, 5, 1)
@@ -53,7 +54,7 @@ CASES = {
 def typed(spark):
     rows = [(i, i, operation, "202402", 1, 500, TS, json.dumps({"response": {"body": {"tableList": [{"title": title, "totalCount": "1", "items": {"item": item}}]}}}))
             for i, (operation, (title, _, item, _)) in enumerate(CASES.items(), 1)]
-    return L.typed_pages(spark.createDataFrame(rows, PAGE_SCHEMA)).cache()
+    return cut_lineage(L.typed_pages(spark.createDataFrame(rows, PAGE_SCHEMA)))
 
 
 @pytest.mark.parametrize("operation", CASES)

@@ -18,7 +18,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boheom.llm.shingles import mix, powers
@@ -152,15 +153,29 @@ def compare_in_shard(spans: pa.Table, length: int) -> pa.Table:
         "fingerprint": pa.array(np.concatenate([np.zeros(len(none), np.int64), prints]), mask=np.concatenate([~none, np.zeros(len(asked), bool)]))})
 
 
+def packed(text: Column) -> Column:
+    """Texts compressed one by one, since they take most of the room when rows are exchanged."""
+    @F.arrow_udf("binary")
+    def pack(texts: pa.Array) -> pa.Array:
+        compress = zstandard.ZstdCompressor(level=3).compress
+        return pa.array((compress(t.as_buffer()) for t in texts), pa.binary())
+
+    return pack(text.cast("binary"))
+
+
+def unpack(data: pa.Scalar) -> bytes:
+    return zstandard.decompress(data.as_buffer())
+
+
 def cut_spans(docs: DataFrame, length: int) -> DataFrame:
-    """The stretches of ``data`` that hold strings with repeated anchors, from ``id``, ``shard``, ``data`` and ``marks``."""
+    """The stretches of packed ``data`` that hold strings with repeated anchors, from ``id``, ``shard``, ``data`` and ``marks``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.schema([("id", pa.int64()), ("shard", pa.int32()), ("low", pa.int64()), ("data", pa.binary()),
                           ("crossing", pa.list_(pa.struct([("low", pa.int64()), ("high", pa.int64())])))])
         for batch in batches:
             rows = []
             for i, shard, data, marks in zip(*(batch[c] for c in ("id", "shard", "data", "marks"))):
-                text, spans = data.as_buffer(), []
+                text, spans = unpack(data), []
                 for m in sorted(marks.as_py(), key=lambda m: m["low"]):
                     if not spans or m["low"] > spans[-1]["high"] + 1:
                         spans.append({"low": m["low"], "high": m["high"], "crossing": []})
@@ -169,7 +184,7 @@ def cut_spans(docs: DataFrame, length: int) -> DataFrame:
                     if m["crosses"]:
                         span["crossing"].append({"low": m["low"] - span["low"], "high": m["high"] - span["low"]})
                 rows += [{"id": i.as_py(), "shard": shard.as_py(), "low": s["low"], "crossing": s["crossing"],
-                          "data": text[s["low"]:s["high"] + length].to_pybytes()} for s in spans]
+                          "data": text[s["low"]:s["high"] + length]} for s in spans]
             yield pa.RecordBatch.from_pylist(rows, schema=kind)
 
     return docs.mapInArrow(cut, "id bigint, shard int, low bigint, data binary, crossing array<struct<low:bigint,high:bigint>>")
@@ -188,10 +203,11 @@ def repeated_starts(docs: DataFrame, skipped: DataFrame, length: int = LENGTH) -
     placed = marks.join(stored(homes, "shards"), "id")
     spread = placed.groupBy("anchor").agg((F.min("shard") != F.max("shard")).alias("crosses"))
     own = placed.join(spread, "anchor").groupBy("id", "shard").agg(F.collect_list(F.struct("low", "high", "crosses")).alias("marks"))
-    spans = cut_spans(docs.select("id", F.col("text").cast("binary").alias("data")).join(own, "id").select("id", "shard", "data", "marks"), length)
+    spans = cut_spans(docs.select("id", packed(F.col("text")).alias("data")).join(own, "id").select("id", "shard", "data", "marks"), length)
     found = spans.groupBy("shard").applyInArrow(lambda table: compare_in_shard(table, length), FOUND_SCHEMA)
     found = stored(found, "repeats")
-    asked = found.where("fingerprint is not null")
+    # Each shard asks once for equal strings, so none has many rows, and one exchange serves both the counts and the join.
+    asked = found.where("fingerprint is not null").select("id", "low", "high", "fingerprint").repartition("fingerprint")
     elsewhere = asked.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("fingerprint")
     across = asked.where("id is not null").join(elsewhere, "fingerprint", "left_semi")
     return found.where("fingerprint is null").select("id", "low", "high").unionAll(across.select("id", "low", "high"))
@@ -221,7 +237,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     def strip(texts: pa.Array, runs: pa.Array) -> pa.Array:
         rows = []
         for data, own_runs in zip(texts, runs):
-            data, kept, removed = data.as_py(), [], []
+            data, kept, removed = unpack(data), [], []
             for low, high in sorted((r["low"], r["high"]) for r in own_runs.as_py() or []):
                 if removed and low <= removed[-1]["end"]:
                     removed[-1]["end"] = max(removed[-1]["end"], high + length)
@@ -234,5 +250,5 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             rows.append({"kept": b"".join([*kept, data[at:]]), "removed": removed})
         return pa.array(rows, pa.struct([("kept", pa.binary()), ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))]))
 
-    return own.join(runs, "id", "left").withColumn("left", strip(F.col("text").cast("binary"), "runs")) \
+    return own.select("id", packed(F.col("text")).alias("data")).join(runs, "id", "left").withColumn("left", strip("data", "runs")) \
         .select(F.col("id").alias(key), "left.kept", "left.removed")

@@ -28,6 +28,8 @@ BLANK_AND_SPACE = regex.compile(r" \s")
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Characters of text that are split into words at a time, and most words, pairs and tokens remembered.
 PIECE_CHARS, REMEMBERED = 1 << 20, 600_000
+#: Most bytes of text and tokens remembered, since a text without blanks is one chunk.
+REMEMBERED_BYTES = 64 << 20
 #: Bytes up to which a word's merges are found by looking through all its pairs.
 SHORT_WORD = 64
 
@@ -63,6 +65,7 @@ class BytePairCodec:
         self.words: dict[str, bytes] = {}
         self.chunks: dict[str, bytes] = {}
         self.fits: dict[tuple[int, ...], bool] = {}
+        self.held = 0  # bytes in words and chunks
         self.split = regex.compile(WORD).findall
 
     def merge(self, word: bytes) -> list[int]:
@@ -137,16 +140,20 @@ class BytePairCodec:
         right = np.logical_and.reduceat(fits[place], np.append(0, ends[:-1]))
         for word, data, tokens, ok in zip(new, raw, proposed, right.tolist()):
             self.words[word] = array("i", tokens if ok else self.merge(data)).tobytes()
+            self.held += len(data) + len(self.words[word])
 
     def _learn_chunks(self, chunks: Iterable[str]) -> None:
         """The same for stretches of text that end where a word ends."""
+        full = self.held > REMEMBERED_BYTES
         for memory in (self.words, self.chunks, self.fits):
-            if len(memory) > REMEMBERED:
+            if full or len(memory) > REMEMBERED:
                 memory.clear()
+        self.held = 0 if full else self.held
         new = [(c, self.split(c)) for c in chunks if c not in self.chunks]
         self._learn_words(set(chain.from_iterable(words for _, words in new)))
         for chunk, words in new:
             self.chunks[chunk] = b"".join([self.words[w] for w in words])
+            self.held += len(chunk) + len(self.chunks[chunk])
 
     def _chunks(self, text: str) -> list[str]:
         """A text without added tokens, cut where that can't change its words.

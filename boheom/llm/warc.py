@@ -171,7 +171,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 records = [parse_record(data[p["offset"]:p["offset"] + p["length"]]) for p in places]
                 yield pa.RecordBatch.from_pylist(records, schema=kinds)
 
-    frames = index.groupBy("bundle", "frame").agg(F.collect_list(F.struct("offset", "length")).alias("places"))  # records of a frame
+    # The index is small, the records are not. So the number of tasks is set, or Spark would merge them into one.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frames = index.repartition(tasks, "bundle", "frame").groupBy("bundle", "frame").agg(F.collect_list(F.struct("offset", "length")).alias("places"))  # records of a frame
     return frames.mapInArrow(read, RECORD_SCHEMA)
 
 

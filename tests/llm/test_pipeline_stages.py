@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on small invented rows."""
 
+import tempfile
+
 import corpus_pipeline
 from tests.llm.texts import sentence
 
@@ -26,3 +28,19 @@ def test_one_of_two_texts_with_82_hundredths_in_common_stays_whole(spark):
     words = sentence(26, 204).split()  # 200 shingles, of which an edit changes the last 20
     edited = [*words[:184], *sentence(27, 20).split()]
     assert deduplicated(spark, [(1, " ".join(words)), (2, " ".join(edited))]) == [(1, " ".join(words))]
+
+
+def test_a_corpus_without_labels_and_short_benchmark_items_lose_nothing(spark):
+    rows = [(i, sentence(30 + i, 40), None, "made up", 1) for i in range(3)]
+    docs, folder = spark.createDataFrame(rows, SCHEMA), tempfile.mkdtemp(prefix="boheom-corpus-")
+    items = [(0, rows[0][1].split()[3]), (1, None), (2, " ".join(rows[1][1].split()[5:30]))]
+    spark.createDataFrame(items, "item_id int, text string").write.parquet(f"{folder}/benchmark.parquet")
+    assert corpus_pipeline.keep_known_languages(spark, docs, folder).count() == 3
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_benchmark_passages(spark, docs, folder).collect()) == [0, 2]
+
+
+def test_an_empty_corpus_goes_through(spark):
+    docs, folder = spark.createDataFrame([], SCHEMA), tempfile.mkdtemp(prefix="boheom-corpus-")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([], "item_id int, text string").write.parquet(f"{folder}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, folder).collect() == []

@@ -13,16 +13,20 @@ from pyspark.sql import functions as F
 
 from boheom.llm import bpe, decontamination, language, near_duplicates, repeats
 from boheom.llm.storage import limit_batches, stored
+from boheom.llm.wordset import NOT_ALPHANUMERIC, words
 from boheom.sources.landed import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 #: Bytes that a passage must have to be cut as a repeat: about 30 words.
 REPEATED_BYTES = 200
+#: Words that a benchmark item must have, since documents may hold a few words by chance.
+BENCHMARK_WORDS = 8
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents whose text is in no language that the labelled documents show."""
-    return language.identify(docs, language.fit(docs)).where("not rejected").select(COLUMNS)
+    """Drop documents whose text is in no language that the labelled documents show. Without labels, all stay."""
+    model = language.fit(docs)
+    return language.identify(docs, model).where("not rejected").select(COLUMNS) if model.languages else docs.select(COLUMNS)
 
 
 def number_rows(docs: DataFrame) -> DataFrame:
@@ -59,8 +63,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that contain a passage of a benchmark."""
-    return decontamination.drop_contaminated(docs, read_table(spark, source_dir, "benchmark")).select(COLUMNS)
+    """Drop documents that contain a passage of a benchmark. Shorter items than ``BENCHMARK_WORDS`` are no passages."""
+    items = read_table(spark, source_dir, "benchmark").where(F.size(words(F.col("text"), NOT_ALPHANUMERIC)) >= BENCHMARK_WORDS)
+    return decontamination.drop_contaminated(docs, items).select(COLUMNS)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -213,9 +213,10 @@ def repeated_starts(docs: DataFrame, skipped: DataFrame, length: int = LENGTH) -
     return found.where("fingerprint is null").select("id", "low", "high").unionAll(across.select("id", "low", "high"))
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, carried: tuple[str, ...] = ()) -> DataFrame:
     """Per document: ``kept``, the bytes of its text that are in no repeated
-    string, and ``removed``, the runs of the others (``start``, ``end``, not included).
+    string, ``removed``, the runs of the others (``start``, ``end``, not included),
+    and the columns ``carried`` along, which saves a join with the texts.
 
     A string of ``length`` bytes is repeated if it also starts anywhere else, in
     the same document or another. It counts as it stands in the input, and all
@@ -250,5 +251,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             rows.append({"kept": b"".join([*kept, data[at:]]), "removed": removed})
         return pa.array(rows, pa.struct([("kept", pa.binary()), ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))]))
 
-    return own.select("id", packed(F.col("text")).alias("data")).join(runs, "id", "left").withColumn("left", strip("data", "runs")) \
-        .select(F.col("id").alias(key), "left.kept", "left.removed")
+    texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), packed(F.coalesce(text, F.lit(""))).alias("data"),
+                                                      F.struct(F.lit(0).alias("_"), *carried).alias("carried"))
+    return texts.join(runs, "id", "left").withColumn("left", strip("data", "runs")) \
+        .select(F.col("id").alias(key), "left.kept", "left.removed", *[F.col("carried")[c].alias(c) for c in carried])

@@ -54,12 +54,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Cut passages that occur more than once. Documents of nothing else go."""
     docs = number_rows(docs)
-    left = repeats.remove_repeats(docs, key="row", length=REPEATED_BYTES).where((F.octet_length("kept") > 0) | (F.size("removed") == 0))
+    left = repeats.remove_repeats(docs, key="row", length=REPEATED_BYTES, carried=("doc_id", "lang", "source")) \
+        .where((F.octet_length("kept") > 0) | (F.size("removed") == 0))
     text = F.try_validate_utf8(F.col("kept").cast("string"))
     # A cut may fall inside a character, whose other bytes then go as well.
     whole = F.coalesce(text, F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
-    return docs.drop("text", "n_chars").join(left.select("row", whole.alias("text")), "row") \
-        .withColumn("n_chars", F.char_length("text").cast("bigint")).select(COLUMNS)
+    return left.withColumn("text", whole).withColumn("n_chars", F.char_length("text").cast("bigint")).select(COLUMNS)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

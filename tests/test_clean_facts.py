@@ -116,3 +116,13 @@ def test_checks_end_a_run_with_their_message(spark):
     root = tempfile.mkdtemp(prefix="boheom-wh-")
     assert [tuple(r) for r in F.resolve_duplicate_keys(spark, folder, root).collect()] == [("fact_life_kpi", 2)]
     assert [r.id for r in Warehouse(spark, root).read("fact_life_kpi").collect()] == [2]
+
+
+def test_asset_changes_by_hand(spark):
+    folder = tempfile.mkdtemp(prefix="boheom-source-")
+    asset_rows(spark, "fact_life_finance", (1, "20240131", "A", "1", TOTAL, 100, 0), (2, "20240131", "A", "1", TOTAL, 80, 0), (3, "20240331", "A", "1", TOTAL, 150, 0),
+               (4, "20240430", "A", "1", "other", 7, 0), (5, None, "A", "1", TOTAL, 9, 0)).write.parquet(f"{folder}/fact_life_finance.parquet")
+    asset_rows(spark, "fact_nonlife_finance", (1, "20240229", "A", "1", TOTAL, 5, 0)).write.parquet(f"{folder}/fact_nonlife_finance.parquet")
+    assert sorted(F.company_asset_changes(spark, folder).collect()) == sorted([
+        ("20240131", "A", C.LIFE, 100, None, None, None, None), ("20240331", "A", C.LIFE, 150, "20240131", 100, 50, 0.5),
+        ("20240430", "A", C.LIFE, None, "20240331", 150, None, None), ("20240229", "A", C.NONLIFE, 5, None, None, None, None)])

@@ -8,7 +8,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boheom import catalog as C
 from boheom.operators import dimensions as DIM
 from boheom.operators import keys as K
 from boheom.operators import mart as M

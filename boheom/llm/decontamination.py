@@ -14,8 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boheom.llm.storage import small_side, stored
-from boheom.llm.wordset import NOT_ALPHANUMERIC, words
+from boheom.llm.storage import look_up, small_side, stored
+from boheom.llm.wordset import NOT_ALPHANUMERIC, let, words
 
 WINDOW_WORDS = 10
 
@@ -38,30 +38,40 @@ def _block(length: int) -> int:
 def find_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """Every place where a window occurs: ``id``, ``start``, ``end`` (word positions) and ``items``.
 
-    ``docs`` has ``id`` and ``w``, the words. ``windows`` is a stored table of ``item_windows``.
+    ``docs`` has ``id`` and ``text``. ``windows`` is a stored table of ``item_windows``.
     """
     lengths = [r.length for r in windows.select("length").distinct().collect()]  # at most the window size
     if not lengths:
         lengths = [1]
+    tokens = words(F.col("text"), NOT_ALPHANUMERIC)
 
-    def probes(length: int) -> Column:
+    def probes(w: Column, length: int) -> Column:
         step = _block(length)
-        places = F.transform(F.sequence(F.lit(0), F.greatest(F.size("w") - step, F.lit(0)), F.lit(step)),
-                             lambda at: F.struct(F.lit(length).alias("length"), at.alias("at"),
-                                                 F.xxhash64(F.slice("w", at + 1, step)).alias("block")))
-        return F.when(F.size("w") >= length, places).otherwise(F.array().cast("array<struct<length:int,at:int,block:bigint>>"))
+        places = F.transform(F.sequence(F.lit(0), F.greatest(F.size(w) - step, F.lit(0)), F.lit(step)),
+                             lambda at: F.struct(F.lit(length).alias("length"), F.greatest(at - step + 1, F.lit(0)).alias("low"), at.alias("high"),
+                                                 F.xxhash64(F.slice(w, at + 1, step)).alias("block")))
+        return F.when(F.size(w) >= length, places).otherwise(F.array().cast("array<struct<length:int,low:int,high:int,block:bigint>>"))
 
     step = F.expr("(length + 1) div 2").cast("int")
     blocks = windows.select("length", F.explode(F.transform(
         F.sequence(F.lit(1), F.col("length") - step + 1),
         lambda at: F.xxhash64(F.slice("gram", at, step)))).alias("block")).distinct()
     blocks = stored(blocks, "window-blocks")
-    found = docs.select("id", "w", F.explode(reduce(F.concat, map(probes, lengths))).alias("p")) \
-        .select("id", "w", "p.length", "p.at", "p.block").join(small_side(blocks), ["length", "block"], "left_semi")
-    starts = found.select("id", "w", "length", F.explode(F.sequence(F.greatest(F.col("at") - step + 1, F.lit(0)), F.col("at"))).alias("start")) \
-        .where(F.col("start") + F.col("length") <= F.size("w")) \
-        .select("id", "length", "start", F.slice("w", F.col("start") + 1, F.col("length")).alias("gram"))
-    return starts.join(small_side(windows), ["length", "gram"]) \
+    # Blocks are looked up without the words of their text, which are fetched for the few hits only.
+    asked = docs.select("id", F.explode(let(tokens, lambda w: reduce(F.concat, [probes(w, n) for n in lengths]))).alias("p")).select("id", "p.*")
+    hits = look_up(asked, blocks, ["length", "block"], spread_by="id", how="left_semi") \
+        .groupBy("id").agg(F.collect_set(F.struct("length", "low", "high")).alias("hits"))
+    hits = stored(hits, "block-hits")
+
+    def tried(w: Column) -> Column:
+        starts = F.flatten(F.transform("hits", lambda hit: F.transform(
+            F.sequence(hit["low"], hit["high"]), lambda start: F.struct(hit["length"].alias("length"), start.alias("start")))))
+        inside = F.filter(starts, lambda s: s["start"] + s["length"] <= F.size(w))
+        return F.transform(inside, lambda s: F.struct(s["length"].alias("length"), s["start"].alias("start"),
+                                                      F.slice(w, s["start"] + 1, s["length"]).alias("gram")))
+
+    grams = docs.join(small_side(hits), "id").select("id", F.explode(let(tokens, tried)).alias("g")).select("id", "g.*")
+    return look_up(grams, windows, ["length", "gram"], spread_by="id") \
         .select("id", "start", (F.col("start") + F.col("length")).alias("end"), "items")
 
 
@@ -87,13 +97,13 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     share a key share their spans.
     """
     windows = stored(item_windows(items, item_key, item_text, size), "benchmark-windows")
-    cut = docs.select(F.col(key).alias("id"), words(F.col(text), NOT_ALPHANUMERIC).alias("w")).where(F.col("id").isNotNull())
-    hits = find_windows(cut, windows).groupBy("id").agg(
+    own = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where(F.col("id").isNotNull())
+    hits = find_windows(own, windows).groupBy("id").agg(
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"),
         F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
     no_spans = F.array().cast(hits.schema["spans"].dataType)
     no_items = F.array().cast(hits.schema["items"].dataType)
-    return cut.select("id", F.size("w").alias("n_words")).join(hits, "id", "left").select(
+    return own.select("id", F.size(words(F.col("text"), NOT_ALPHANUMERIC)).alias("n_words")).join(hits, "id", "left").select(
         F.col("id").alias(key), "n_words", F.coalesce("spans", no_spans).alias("spans"),
         F.coalesce(_covered(F.col("spans")), F.lit(0)).alias("n_hit"), F.coalesce("items", no_items).alias("items"))
 

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -112,14 +113,16 @@ def _runs(ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return ids[starts], places[starts], places[ends]
 
 
-def compare_in_shard(spans: pa.Table, length: int) -> pa.Table:
+def compare_in_shard(spans: pa.Table, length: int, keep_first: bool) -> pa.Table:
     """``FOUND_SCHEMA`` rows for a shard's spans of text (``id``, ``low``, ``data``, ``crossing``).
 
-    Rows without a fingerprint are starts of repeated strings. The others are
-    to be compared with other shards: strings that occur once here, and one,
-    without an id, of each that occurs more often. ``crossing`` has the starts
-    in the span, first and last, whose anchors occur elsewhere too.
+    Rows without a fingerprint are starts of repeated strings, with ``keep_first``
+    of all but the first of equal ones. The others are to be compared with other
+    shards: the first of equal strings here. It has no id if it is among the rows
+    without a fingerprint. ``crossing`` has the starts in the span, first and
+    last, whose anchors occur elsewhere too.
     """
+    spans = spans.take(pc.sort_indices(spans.select(["id", "low"]), [("id", "ascending"), ("low", "ascending")]))
     data = [np.frombuffer(d.as_buffer(), np.uint8) for d in spans["data"]]
     sizes = np.array([len(d) + 1 for d in data])
     begins = np.cumsum(sizes) - sizes
@@ -138,17 +141,17 @@ def compare_in_shard(spans: pa.Table, length: int) -> pa.Table:
     repeated = np.zeros(len(text), bool)
     repeated[order] = equal | np.append(equal[1:], False)
     first = np.zeros(len(text), bool)
-    first[order] = ~equal
+    first[np.minimum.reduceat(order, np.flatnonzero(~equal))] = True  # spans are in order, so this is the first of all
     ids, lows = spans["id"].to_numpy(), spans["low"].to_numpy()
-    here = np.flatnonzero(repeated & whole)
+    cut = repeated & ~first if keep_first else repeated
+    here = np.flatnonzero(cut & whole)
     found_ids, found_low, found_high = _runs(ids[owner[here]], lows[owner[here]] + at[here])
     asked = np.flatnonzero(first & whole & abroad)
-    alone = ~repeated[asked]
     prints = window_hashes(text, length)[asked].view(np.int64) if len(asked) else np.zeros(0, np.int64)
     places = lows[owner[asked]] + at[asked]
     none = np.zeros(len(found_ids), bool)
     return pa.table({
-        "id": pa.array(np.concatenate([found_ids, ids[owner[asked]]]), mask=np.concatenate([none, ~alone])),
+        "id": pa.array(np.concatenate([found_ids, ids[owner[asked]]]), mask=np.concatenate([none, cut[asked]])),
         "low": np.concatenate([found_low, places]), "high": np.concatenate([found_high, places]),
         "fingerprint": pa.array(np.concatenate([np.zeros(len(none), np.int64), prints]), mask=np.concatenate([~none, np.zeros(len(asked), bool)]))})
 
@@ -190,9 +193,10 @@ def cut_spans(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(cut, "id bigint, shard int, low bigint, data binary, crossing array<struct<low:bigint,high:bigint>>")
 
 
-def repeated_starts(docs: DataFrame, skipped: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeated_starts(docs: DataFrame, skipped: DataFrame, length: int = LENGTH, keep_first: bool = False) -> DataFrame:
     """``id``, ``low`` and ``high``: first and last start of runs of repeated
-    strings in ``id`` and ``text``, without the documents in ``skipped``."""
+    strings in ``id`` and ``text``, without the documents in ``skipped``.
+    With ``keep_first``, the first of equal strings, by ``id`` and place, is not among them."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     marks = stored(mark_anchors(docs, length), "anchors").join(skipped, "id", "left_anti")
     twice = marks.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
@@ -204,34 +208,38 @@ def repeated_starts(docs: DataFrame, skipped: DataFrame, length: int = LENGTH) -
     spread = placed.groupBy("anchor").agg((F.min("shard") != F.max("shard")).alias("crosses"))
     own = placed.join(spread, "anchor").groupBy("id", "shard").agg(F.collect_list(F.struct("low", "high", "crosses")).alias("marks"))
     spans = cut_spans(docs.select("id", packed(F.col("text")).alias("data")).join(own, "id").select("id", "shard", "data", "marks"), length)
-    found = spans.groupBy("shard").applyInArrow(lambda table: compare_in_shard(table, length), FOUND_SCHEMA)
+    found = spans.groupBy("shard").applyInArrow(lambda table: compare_in_shard(table, length, keep_first), FOUND_SCHEMA)
     found = stored(found, "repeats")
     # Each shard asks once for equal strings, so none has many rows, and one exchange serves both the counts and the join.
     asked = found.where("fingerprint is not null").select("id", "low", "high", "fingerprint").repartition("fingerprint")
-    elsewhere = asked.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("fingerprint")
-    across = asked.where("id is not null").join(elsewhere, "fingerprint", "left_semi")
+    place = F.struct("id", "low")
+    elsewhere = asked.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).where("n > 1").select("fingerprint", "first")
+    across = asked.where("id is not null").join(elsewhere, "fingerprint").where(place != F.col("first") if keep_first else F.lit(True))
     return found.where("fingerprint is null").select("id", "low", "high").unionAll(across.select("id", "low", "high"))
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, carried: tuple[str, ...] = ()) -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, carried: tuple[str, ...] = (),
+                   keep_first: bool = False) -> DataFrame:
     """Per document: ``kept``, the bytes of its text that are in no repeated
     string, ``removed``, the runs of the others (``start``, ``end``, not included),
     and the columns ``carried`` along, which saves a join with the texts.
 
     A string of ``length`` bytes is repeated if it also starts anywhere else, in
     the same document or another. It counts as it stands in the input, and all
-    its places are removed. A null text counts as empty. Rows without a key are
-    left out; rows that share a key and a text are copies of each other.
+    its places are removed, or, with ``keep_first``, all but the first by key and
+    place. A null text counts as empty. Rows without a key are left out; rows that
+    share a key and a text are copies of each other. ``keep_first`` needs keys that
+    differ.
     """
     limit_batches(docs.sparkSession)
     own = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).where(F.col("id").isNotNull())
-    # Of equal texts only the first is searched, however many there are. All are removed.
+    # Of equal texts only the first is searched, however many there are.
     bytes_ = F.octet_length("text").cast("bigint")
     digests = stored(own.where(bytes_ >= length).select("id", F.sha2("text", 256).alias("digest"), (bytes_ - length).alias("high")), "digests")
     copied = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     copies = stored(digests.join(copied, "digest").select("id", "high", (F.col("id") != F.col("first")).alias("later")), "copies")
-    found = repeated_starts(own, copies.where("later").select("id"), length)
-    runs = found.unionAll(copies.select("id", F.lit(0).cast("bigint").alias("low"), "high")) \
+    found = repeated_starts(own, copies.where("later").select("id"), length, keep_first)
+    runs = found.unionAll((copies.where("later") if keep_first else copies).select("id", F.lit(0).cast("bigint").alias("low"), "high")) \
         .groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("runs"))
 
     @F.arrow_udf("struct<kept:binary,removed:array<struct<start:bigint,end:bigint>>>")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boheom.llm.storage import small_side, stored
+from boheom.llm.storage import look_up, stored
 
 FOREVER = "9999-12-31 00:00:00"
 
@@ -62,7 +62,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame, key: str = "page_id"
         .where(F.col("id").isNotNull())
     intervals = stored(validity_intervals(entries), "list-intervals")
     asked = known.where(host(F.col("url")).isNotNull()).select("id", "at", F.explode(F.array_distinct(rule_keys(F.col("url")))).alias("rule"))
-    active = asked.join(small_side(intervals), ["rule"]).where("at >= valid_from and at < valid_to")
+    active = look_up(asked, intervals, ["rule"], spread_by="id").where("at >= valid_from and at < valid_to")
     named = active.groupBy("id").agg(F.array_sort(F.collect_set("list")).alias("lists"))
     return known.join(named, "id", "left").select(
         F.col("id").alias(key), F.coalesce("lists", F.array().cast("array<string>")).alias("lists"),

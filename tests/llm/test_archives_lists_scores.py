@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 import zstandard
 
-from boheom.llm import ngram_scores, url_filters, warc
+from boheom.llm import ngram_scores, storage, url_filters, warc
 from tests.llm.texts import by_key, documents, frame
 
 PAGES = "page_id bigint, url string, html string, refers_to string"
@@ -45,7 +45,9 @@ def test_bundles_are_plain_zstandard_too():
     assert whole == b"".join(bytes([65 + i]) * 20 for i in range(7))
 
 
-def test_captures_are_judged_by_the_entries_of_their_day(spark):
+@pytest.mark.parametrize("broadcast_rows", [storage.BROADCAST_ROWS, 0])
+def test_captures_are_judged_by_the_entries_of_their_day(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(storage, "BROADCAST_ROWS", broadcast_rows)
     day = lambda n: datetime(2024, 1, n)
     entries = [("spam", "bad.example", True, day(5)), ("spam", "bad.example", True, day(5)), ("spam", "bad.example", False, day(10)),
                ("spam", "bad.example", True, day(20)), ("adult", "ok.example/x/", True, day(1)), ("adult", "off.example", True, day(3)),

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from boheom.llm import decontamination, fingerprints, sharding
+from boheom.llm import decontamination, fingerprints, sharding, storage
 from tests.llm.texts import by_key, documents, frame, sentence
 
 
@@ -91,7 +91,9 @@ def benchmark_hits(texts: dict, items: list[tuple]) -> dict:
     return out
 
 
-def test_benchmark_windows_at_every_offset(spark):
+@pytest.mark.parametrize("broadcast_rows", [storage.BROADCAST_ROWS, 0])
+def test_benchmark_windows_at_every_offset(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(storage, "BROADCAST_ROWS", broadcast_rows)
     item = sentence(50, 25)
     w = item.split()
     items = [(1, item), (2, "Short item"), (3, None), (4, " .. "), (5, " ".join(w[3:20]).upper()), (6, sentence(3, 12)), (7, "one")]

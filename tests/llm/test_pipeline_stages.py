@@ -30,6 +30,14 @@ def test_one_of_two_texts_with_82_hundredths_in_common_stays_whole(spark):
     assert deduplicated(spark, [(1, " ".join(words)), (2, " ".join(edited))]) == [(1, " ".join(words))]
 
 
+def test_a_shared_passage_stays_in_the_first_document(spark):
+    passage = sentence(40, 60)
+    own = [sentence(41 + i, 60) for i in range(3)]
+    found = deduplicated(spark, [(i, f"{own[i]}|{passage}|{own[-1 - i] if i else own[0][::-1]}") for i in range(2)])
+    assert passage in found[0][1] and passage not in found[1][1]
+    assert own[0] in found[0][1] and found[1][1].startswith(own[1])
+
+
 def test_a_corpus_without_labels_and_short_benchmark_items_lose_nothing(spark):
     rows = [(i, sentence(30 + i, 40), None, "made up", 1) for i in range(3)]
     docs, folder = spark.createDataFrame(rows, SCHEMA), tempfile.mkdtemp(prefix="boheom-corpus-")

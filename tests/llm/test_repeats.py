@@ -10,16 +10,17 @@ from boheom.llm.suffix_array import common_prefixes, suffix_array
 from tests.llm.texts import by_key, documents, frame, sentence
 
 
-def strip(texts: dict, length: int) -> dict:
+def strip(texts: dict, length: int, keep_first: bool = False) -> dict:
     """Kept bytes and removed runs, by counting every string of ``length`` bytes."""
     data = {key: (text or "").encode() for key, text in texts.items()}
     count = Counter(d[i:i + length] for d in data.values() for i in range(len(d) - length + 1))
-    out = {}
-    for key, d in data.items():
+    out, seen = {}, set()
+    for key, d in sorted(data.items()):
         covered = np.zeros(len(d) + 1, bool)
         for i in range(len(d) - length + 1):
-            if count[d[i:i + length]] > 1:
+            if count[d[i:i + length]] > 1 and (not keep_first or d[i:i + length] in seen):
                 covered[i:i + length] = True
+            seen.add(d[i:i + length])
         edges = np.flatnonzero(np.diff(np.concatenate([[False], covered]).astype(int)))
         out[key] = (bytes(b for b, gone in zip(d, covered) if not gone), list(zip(edges[::2].tolist(), edges[1::2].tolist())))
     return out
@@ -45,18 +46,19 @@ def test_suffixes_and_prefixes_of_random_strings():
                 assert common[b] == same
 
 
-@pytest.mark.parametrize("length", [40, 200, 400])
-def test_odd_documents(spark, length):
+@pytest.mark.parametrize("length, keep_first", [(40, False), (40, True), (200, False), (400, False), (400, True)])
+def test_odd_documents(spark, length, keep_first):
     texts = {row[0]: row[1] for row in documents()}
-    assert found(repeats.remove_repeats(frame(spark), length=length)) == strip(texts, length)
+    assert found(repeats.remove_repeats(frame(spark), length=length, keep_first=keep_first)) == strip(texts, length, keep_first)
 
 
-def test_repeats_across_shards(spark, monkeypatch):
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_repeats_across_shards(spark, monkeypatch, keep_first):
     """Passages shared by different documents, in more shards than documents of a kind."""
     monkeypatch.setattr(repeats, "SHARD_ANCHORS", 5)
     passages = [sentence(100 + i, 30) for i in range(6)]
     rows = [(i, " ".join([sentence(i, 20), passages[i % 6], sentence(1000 + i, 9), passages[i * i % 5]]), None, "", "", "") for i in range(40)]
-    assert found(repeats.remove_repeats(frame(spark, rows), length=80)) == strip({row[0]: row[1] for row in rows}, 80)
+    assert found(repeats.remove_repeats(frame(spark, rows), length=80, keep_first=keep_first)) == strip({row[0]: row[1] for row in rows}, 80, keep_first)
 
 
 def test_text_longer_than_a_piece(spark, monkeypatch):

@@ -52,9 +52,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Cut passages that occur more than once. Documents of nothing else go."""
+    """Cut passages that occurred before, so that each stays in one place. Documents of nothing else go."""
     docs = number_rows(docs)
-    left = repeats.remove_repeats(docs, key="row", length=REPEATED_BYTES, carried=("doc_id", "lang", "source")) \
+    left = repeats.remove_repeats(docs, key="row", length=REPEATED_BYTES, carried=("doc_id", "lang", "source"), keep_first=True) \
         .where((F.octet_length("kept") > 0) | (F.size("removed") == 0))
     text = F.try_validate_utf8(F.col("kept").cast("string"))
     # A cut may fall inside a character, whose other bytes then go as well.

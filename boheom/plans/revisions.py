@@ -1,4 +1,4 @@
-"""Jobs over all valid fetches of a period, not only the latest: what changed, the history, and what each day loaded."""
+"""Jobs that compare the loads of a period: what each fetch changed, the history, what each day loaded, and what the next load would change."""
 
 from __future__ import annotations
 
@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boheom import catalog as C
+from boheom.functions import dates as D
 from boheom.operators import loading as L
 from boheom.operators import pages as P
-from boheom.operators.facts import union_all
+from boheom.operators.facts import stacked, union_all
 from boheom.plans import stored_loads as S
 from boheom.plans import warehouse as W
+from boheom.plans.loads import LOADED, load_report
 from boheom.session import scratch_path
-from boheom.sources.landed import read_pages
+from boheom.sources.landed import read_pages, read_table
 from boheom.sources.page_store import PageStore
 from boheom.sources.warehouse import Warehouse
 
@@ -125,3 +127,40 @@ def load_new_pages_daily(spark: SparkSession, source_dir: str, root: str | None
     if last is not None and last > finished:
         wh.fs.create_text(f"{marks}/{last}", "")
     return changes
+
+
+def preview_load(typed: DataFrame, walk: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
+    """The business keys whose ``stored`` rows a load would add to, remove or change, with the rows on either side.
+
+    Only periods that a load replaces count. Equal rows are counted before they are
+    compared, by two hashes of all columns but the id and the load time.
+    """
+    periods = load_report(walk).where(F.col("status") == LOADED).select("table_name", D.month_end_key(F.col("bas_ym")).alias("date_key")).dropna()
+    kept, sides = P.effective_pages(walk).select("page_id"), []
+    for loaded in (0, 1):
+        facts = {}
+        for table, rows in stored.items():
+            spec = C.DATASETS[C.DATASET_OF_TABLE[table]]
+            if loaded:
+                rows = L.kept_rows(typed, spec, kept)
+            types = C.TABLES[table].schema
+            cells = [F.struct(F.col(f.target).isNull(), F.col(f.target).cast(types[f.target].dataType).cast("string")) for f in spec.fields]
+            facts[table] = rows.withColumns({"h": F.xxhash64(*cells), "g": F.xxhash64(F.lit(1), *cells)})
+        sides.append(stacked(facts, keep=("h", "g")).withColumn("loaded", F.lit(loaded)))
+    key = ["table_name", "date_key", "company_name", "title", "code"]
+    rows = union_all(sides).join(F.broadcast(periods), ["table_name", "date_key"], "left_semi")  # at most a row for each dataset and month
+    counts = rows.groupBy(*key, "h", "g").agg(F.sum("loaded").alias("loaded"), F.sum(1 - F.col("loaded")).alias("stored")) \
+        .groupBy(*key).agg(F.sum("stored").alias("rows_stored"), F.sum("loaded").alias("rows_loaded"), F.max(F.col("stored") != F.col("loaded")).alias("differs"))
+    change = F.when(F.col("rows_stored") == 0, "added").when(F.col("rows_loaded") == 0, "removed").otherwise("changed")
+    return counts.where("differs").select(*key, "rows_stored", "rows_loaded", change.alias("change"))
+
+
+def preview_warehouse_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """What loading the landed pages would change in the stored facts of life and non-life insurers. No fact is written.
+
+    Fact tables that the warehouse in ``root`` lacks are read from ``source_dir``.
+    """
+    operations = (*C.LIFE_DATASETS, *C.NONLIFE_DATASETS)
+    wh = _known_pages(spark, source_dir, root, operations)
+    stored = {t: wh.read(t) if wh.exists(t) else read_table(spark, source_dir, t) for t in C.COMPANY_FACTS}
+    return preview_load(PageStore(wh).pages(), W.request_walk(wh, operations), stored)

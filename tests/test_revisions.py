@@ -83,3 +83,24 @@ def test_days_report_what_they_replaced(spark, folder):
     assert [r.amount for r in wh.read("fact_life_finance").collect()] == [5]
     assert PageStore(wh).pages().count() == 7
     assert run() == []
+
+
+def test_preview_names_what_a_load_changes(spark, folder):
+    path, root = folder(), tempfile.mkdtemp(prefix="boheom-wh-")
+    named = lambda name, amount: {**item(amount), "fncoNm": name}
+    folder((1, 0, DS, 1, finance(5, named("same", 1), named("same", 1), named("more", 2), named("new", 3), named(None, 4))), (2, 1, DS, 1, "{"))
+    for name in C.COMPANY_FACTS:
+        spark.createDataFrame([], C.TABLES[name].schema).write.parquet(f"{path}/{name}.parquet")
+    revisions.S.load_life_finance(spark, path, root)
+    wh = Warehouse(spark, root)
+    assert revisions.preview_warehouse_load(spark, path, root).isEmpty()
+    rows = [r.asDict() for r in wh.read("fact_life_finance").collect()]
+    others = [r for r in rows if r["company_name"] in ("same", None)] + [{**r, "amount": 5} for r in rows if r["company_name"] == "more"]
+    gone, elsewhere = {**rows[0], "company_name": "gone"}, {**rows[0], "date_key": "20240229"}
+    wh.replace("fact_life_finance", spark.createDataFrame([*others, others[0], gone, elsewhere], C.TABLES["fact_life_finance"].schema))
+    found = revisions.preview_warehouse_load(spark, path, root).collect()
+    assert {(r.table_name, r.date_key, r.title) for r in found} == {("fact_life_finance", "20240131", None)}
+    first = others[0]["company_name"]
+    copies = sum(r["company_name"] == first for r in rows)
+    assert sorted((r.company_name or "", r.rows_stored, r.rows_loaded, r.change) for r in found) == sorted(
+        [("gone", 1, 0, "removed"), ("more", 1, 1, "changed"), ("new", 0, 1, "added"), (first or "", copies + 1, copies, "changed")])

@@ -29,7 +29,7 @@ BACKOFF = 0.4
 #: Parts that pairs are dealt into, for each partition of an exchange.
 PARTS_EACH = 8
 #: A task packs its pairs as soon as it has so many (about 30 bytes each).
-PACKED_PAIRS = 1 << 20
+PACKED_PAIRS = 1 << 18
 _START = np.uint64(0x5851F42D4C957F2D)  # stands before a document's first word
 _RARE = np.uint64(1 << 63)  # marks the hash of a word that isn't frequent
 

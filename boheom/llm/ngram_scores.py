@@ -146,8 +146,10 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         "id", "n", F.when(known, F.col("before")).otherwise(F.col("word")).alias("needed"), F.when(known, -F.col("n")).otherwise(F.col("n")).alias("times"),
         (F.col("n") * F.when(known, F.log(others)).otherwise(F.lit(float(np.log(BACKOFF / n_all))))).alias("part"))
     # Codes of rare words are negative. The other rows of a document become one, under a number that no rare word has.
+    # Their number of times isn't needed any more, and equal numbers take less space in the exchange.
     rare = F.when(F.col("needed") < 0, F.col("needed")).otherwise(F.col("id").bitwiseAND(F.lit((1 << 63) - 1)))
-    parts = scored.withColumns({"part": F.col("part") + F.col("times") * log_count("needed"), "rare": rare}) \
+    later = F.when(F.col("needed") < 0, F.col("times")).otherwise(0)
+    parts = scored.withColumns({"part": F.col("part") + F.col("times") * log_count("needed"), "rare": rare, "times": later}) \
         .groupBy("id", "rare").agg(F.sum("n").alias("n"), F.sum("part").alias("part"), F.sum("times").alias("times"))
     # Two hashes may differ in the marked bit only; their words then count as one.
     rare_counts = counts.where(~often).groupBy(F.col("word").bitwiseOR(F.lit(-1 << 63)).alias("rare")).agg(F.sum("n").alias("count"))

@@ -33,9 +33,6 @@ BINS, BANDS, BAND_BINS = 128, 25, 5
 CENTRES = 4
 #: A round of centres that links fewer than one in so many documents is the last.
 WORTHWHILE = 100
-#: Entries of the table by which shingles are ordered from rare to frequent, as a power of two.
-#: Shingles that share an entry only change that order, not which links are found.
-ORDER_BITS = 20
 #: Hundredths of the shingles of two linked documents that they have in common, at least.
 LEAST_COMMON = 80
 
@@ -119,48 +116,29 @@ def confirm(pairs: DataFrame, shingles: DataFrame, least_common: int) -> DataFra
     return pairs.join(of("a"), "a").join(of("b"), "b").where(alike("of_a", "of_b")).select("a", "b")
 
 
-def shingle_frequencies(sets: DataFrame) -> np.ndarray:
-    """How many sets have a shingle of each table entry, counted once for each such shingle."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << ORDER_BITS, np.int64)
-        for batch in batches:
-            for data in batch["shingles"]:
-                np.add.at(counts, np.frombuffer(data.as_buffer(), np.uint64) >> np.uint64(64 - ORDER_BITS), 1)
-        entries = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(entries), pa.array(counts[entries])], ["entry", "n"])
-
-    found = sets.select("shingles").mapInArrow(count, "entry bigint, n bigint").groupBy("entry").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(1 << ORDER_BITS, np.int64)
-    counts[found["entry"].to_numpy()] = found["n"].to_numpy()
-    return counts
-
-
 def rarest_shingles(sets: DataFrame, least_common: int) -> DataFrame:
     """The shingles of each set of which a set close to it has at least one, too.
 
     ``size`` is the set's, and ``rest`` how many of its shingles are not rarer
     than this one. Shingles of one set only are left out. ``sets`` has ``id``,
-    ``component`` and ``shingles``.
+    ``component`` and ``shingles``. Shingles are counted exactly: text that many
+    sets share must come last, or all of these sets would be compared.
     """
-    shared = sets.sparkSession.sparkContext.broadcast(shingle_frequencies(sets))
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, chosen, rests, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for row, data in enumerate(batch["shingles"]):
-                own = np.frombuffer(data.as_buffer(), np.uint64)
-                often = shared.value[own >> np.uint64(64 - ORDER_BITS)]
-                first = np.lexsort((own, often))[:len(own) + least_common * len(own) // -100 + 1]
-                places = np.flatnonzero(often[first] > 1)
-                rows.append(np.full(len(places), row))
-                chosen.append(own[first[places]])
-                rests.append(len(own) - places)
-                sizes.append(np.full(len(places), len(own)))
-            rows = pa.array(np.concatenate(rows))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(chosen).view(np.int64)), batch["id"].take(rows), batch["component"].take(rows),
-                                              pa.array(np.concatenate(rests)), pa.array(np.concatenate(sizes))], ["shingle", "id", "component", "rest", "size"])
-
-    return sets.select("id", "component", "shingles").mapInArrow(choose, "shingle bigint, id bigint, component bigint, rest bigint, size bigint")
+            sizes = np.array([len(data.as_buffer()) // 8 for data in batch["shingles"]], np.int64)
+            rows = pa.array(np.repeat(np.arange(len(sizes)), sizes))
+            flat = np.concatenate([np.zeros(0, np.int64), *[np.frombuffer(data.as_buffer(), np.int64) for data in batch["shingles"]]])
+            yield pa.RecordBatch.from_arrays([pa.array(flat), batch["id"].take(rows), batch["component"].take(rows), pa.array(np.repeat(sizes, sizes))],
+                                             ["shingle", "id", "component", "size"])
+
+    held = sets.select("id", "component", "shingles").mapInArrow(unpack, "shingle bigint, id bigint, component bigint, size bigint")
+    shared = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    own = Window.partitionBy("id")
+    # Shingles of one set only are the rarest, so they take the first places.
+    place = F.col("size") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("n", "shingle")) - 1
+    return held.join(shared, "shingle").withColumn("rest", F.col("size") - place).where(100 * F.col("rest") >= least_common * F.col("size")) \
+        .select("shingle", "id", "component", "rest", "size")
 
 
 def possible_pairs(sets: DataFrame, least_common: int) -> DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from boheom.llm.components import connected_components
-from boheom.llm.near_duplicates import near_duplicates, signatures
+from boheom.llm.near_duplicates import near_duplicates, possible_pairs, shingle_table, signatures
 from tests.llm.texts import by_key, documents, frame, sentence
 
 
@@ -71,6 +71,13 @@ def test_near_copies_among_pages_of_one_template(spark):
     check(spark, [(i, text, None, "", "", "") for i, text in enumerate(texts)])
 
 
+def test_pages_of_one_template_are_not_all_compared(spark):
+    template = sentence(9, 100)
+    texts = [f"{template} {sentence(1000 + page, 40)}" for page in range(200)] + [f"{sentence(1000, 40)} {template}"]
+    sets = shingle_table(frame(spark, [(i, text, None, "", "", "") for i, text in enumerate(texts)]).selectExpr("doc_id as id", "text"))
+    assert [tuple(r) for r in possible_pairs(sets.selectExpr("*", "id as component"), 80).collect()] == [(0, 200)]
+
+
 def test_no_documents(spark):
     assert near_duplicates(frame(spark, [])).collect() == []
 

@@ -21,6 +21,10 @@ from boheom.functions import json as J
 from boheom.functions import numbers as N
 from boheom.functions import text as X
 from boheom.operators import pages as P
+from boheom.session import cut_lineage
+
+#: Most kept pages of a dataset that are broadcast (tens of bytes each); more are joined by exchange.
+BROADCAST_PAGES = 1_000_000
 
 
 def field_value(spec_field: C.Field, item: Column) -> Column:
@@ -107,10 +111,14 @@ def chosen_pages(walk: DataFrame, starts: DataFrame | None) -> DataFrame:
 
 
 def kept_rows(typed: DataFrame, spec: C.DatasetSpec, kept: DataFrame) -> DataFrame:
-    """The rows of a dataset on the ``kept`` pages (``page_id`` and columns to carry along): those, ``item_pos``, ``date_key`` and the fact columns."""
+    """The rows of a dataset on the ``kept`` pages (``page_id`` and columns to carry along): those, ``item_pos``, ``date_key`` and the fact columns.
+
+    The side with the items is never broadcast. Its files are well compressed, so Spark takes it for far smaller than it is in memory.
+    """
     own = typed.where(F.col("dataset") == spec.operation).select("page_id", "bas_ym", spec.table)
     carried = [c for c in kept.columns if c not in own.columns]
-    rows = own.join(kept.select("page_id", *carried), "page_id") \
+    kept = cut_lineage(kept.select("page_id", *carried))
+    rows = own.join(F.broadcast(kept) if kept.count() <= BROADCAST_PAGES else kept.hint("merge"), "page_id") \
         .select("page_id", "bas_ym", *carried, F.posexplode(spec.table).alias("item_pos", "row"))
     return rows.select("page_id", "bas_ym", *carried, "item_pos", D.month_end_key(F.col("bas_ym")).alias("date_key"), "row.*")
 

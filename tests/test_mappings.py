@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import tempfile
 from decimal import Decimal
 
 import pytest
@@ -67,3 +68,23 @@ def test_an_item_becomes_its_row(typed, operation):
 
 def test_every_dataset_has_a_case():
     assert set(CASES) == set(C.DATASETS)
+
+
+@pytest.fixture(scope="module")
+def stored_pages(spark, typed):
+    folder = tempfile.mkdtemp(prefix="boheom-typed-")
+    typed.write.parquet(f"{folder}/pages")
+    return spark.read.parquet(f"{folder}/pages")
+
+
+@pytest.mark.parametrize("operation", C.AUTO_DATASETS)
+def test_items_are_never_broadcast(stored_pages, typed, operation, monkeypatch):
+    """Items are many times larger in memory than in their files, by whose size Spark would choose."""
+    walk, found = cut_lineage(P.request_pages(typed.drop(*C.ALL_FACTS))), []
+    for most, join in ((L.BROADCAST_PAGES, "BuildRight"), (0, "SortMergeJoin")):
+        monkeypatch.setattr(L, "BROADCAST_PAGES", most)
+        rows = L.fact_rows(stored_pages, C.DATASETS[operation], walk, run_ts=TS)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert join in plan and "BuildLeft" not in plan
+        found.append(rows.collect())
+    assert found[0] == found[1] and len(found[0]) == 1

@@ -77,7 +77,7 @@ def stored_pages(spark, typed):
     return spark.read.parquet(f"{folder}/pages")
 
 
-@pytest.mark.parametrize("operation", [*C.AUTO_DATASETS, *C.LIFE_DATASETS])
+@pytest.mark.parametrize("operation", C.DATASETS)
 def test_items_are_never_broadcast(stored_pages, typed, operation, monkeypatch):
     """Items are many times larger in memory than in their files, by whose size Spark would choose."""
     walk, found = cut_lineage(P.request_pages(typed.drop(*C.ALL_FACTS))), []

@@ -45,6 +45,7 @@ def typed_pages(pages: DataFrame, datasets: dict[str, C.DatasetSpec] = C.DATASET
 
     Whatever a load, a comparison or a history needs of a page is in here, so a
     payload is parsed once. A page fills the column of its own dataset only.
+    Parsing takes far longer than reading, so pages are dealt out evenly first: a large file may be readable by one task only.
     """
     # One expression converts the numbers of all datasets, whose field names come from a lookup. That keeps the plan small.
     whole, ratio = P.field_lookup(datasets, C.INT), P.field_lookup(datasets, C.RATIO)
@@ -60,7 +61,7 @@ def typed_pages(pages: DataFrame, datasets: dict[str, C.DatasetSpec] = C.DATASET
         typed = F.transform("converted", lambda row: F.struct(*[value(f, row).alias(f.target) for f in spec.fields]))
         return F.when(F.col("dataset") == spec.operation, typed)
 
-    p = P.parsed_pages(pages, datasets).withColumn("converted", F.transform("item_arr", numbers))
+    p = P.parsed_pages(pages.repartition("page_id"), datasets).withColumn("converted", F.transform("item_arr", numbers))
     fails = F.exists("converted", lambda row: F.exists(row[C.INT], lambda n: ~n["ok"]) | F.exists(row[C.RATIO], lambda n: ~n["ok"]))
     p = p.withColumns({"bad_value": F.coalesce(fails, F.lit(False)), **{s.table: rows(s) for s in datasets.values()}})
     return P.with_problem(p, *[s.table for s in datasets.values()])

@@ -6,6 +6,7 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from boheom import catalog as C
 from boheom.operators import loading as L
@@ -88,3 +89,13 @@ def test_items_are_never_broadcast(stored_pages, typed, operation, monkeypatch):
         assert join in plan and "BuildLeft" not in plan
         found.append(rows.collect())
     assert found[0] == found[1] and len(found[0]) == 1
+
+
+def test_pages_of_one_file_are_parsed_by_many_tasks(spark):
+    pages = spark.createDataFrame([(i, i, "getVictimInfo", "202402", 1, 500, TS, "{}") for i in range(40)], PAGE_SCHEMA).coalesce(1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = L.typed_pages(pages).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(tasks) == 4 and sum(t["count"] for t in tasks) == 40

@@ -10,6 +10,7 @@ from boheom.operators import loading as L
 from boheom.operators import mart as M
 from boheom.plans import stored_loads as S
 from boheom.plans import warehouse as W
+from boheom.sources.landed import read_pages
 from boheom.sources.warehouse import Warehouse
 from tests.test_page_cases import DS, TITLE, body, item, items, landed, table
 
@@ -103,3 +104,15 @@ def test_company_totals(spark):
     none = spark.createDataFrame([], C.TABLES["fact_nonlife_general"].schema)
     found = M.staff_totals({"fact_life_general": general, "fact_nonlife_general": none}).collect()
     assert {(r.date_key, r.company_name): r.total_employee_cnt for r in found}[("20240131", "Han")] == 10
+
+
+def test_pages_are_read_a_few_at_a_time(spark, source):
+    """A page holds hundreds of items, so thousands of pages at a time don't fit into a task's memory."""
+    setting = "spark.sql.parquet.columnarReaderBatchSize"
+    spark.conf.unset(setting)
+    read_pages(spark, source)
+    assert int(spark.conf.get(setting)) <= 64
+    spark.conf.set(setting, 16)
+    read_pages(spark, source)
+    assert int(spark.conf.get(setting)) == 16
+    spark.conf.unset(setting)

@@ -34,6 +34,12 @@ def test_same_tokens_for_any_text(text):
     assert encode(text) == LIBRARY.encode(text, add_special_tokens=False).ids
 
 
+def test_words_merged_side_by_side_get_the_tokens_they_get_alone():
+    words = ["a", " thndhathhetionwh", "éé", " " * 9, "aaaaaaa", " ciónueñdo", "日本語"]
+    together = CODEC.merge([w.encode() for w in words])
+    assert [memoryview(ids).cast("i").tolist() for ids in together] == [LIBRARY.encode(w, add_special_tokens=False).ids for w in words]
+
+
 def test_cut_off_characters_decode_alike():
     ids = LIBRARY.encode("日本語", add_special_tokens=False).ids[:-1]
     assert CODEC.decode(ids) == LIBRARY.decode(ids, skip_special_tokens=False)
